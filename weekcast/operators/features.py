@@ -23,13 +23,22 @@ from weekcast.functions.choice import safe_ratio
 LAGS = (1, 4, 13, 52)
 PERIODS = (4, 13, 52)
 
-ITEM = Window.partitionBy("item_id")
-ITEM_WEEKS = ITEM.orderBy("epoch_week")
+
+
+def item_window():
+    """All rows of the item."""
+    return Window.partitionBy("item_id")
+
+
+def item_weeks():
+    """The item's rows in week order."""
+    return Window.partitionBy("item_id").orderBy("epoch_week")
+
 
 
 def value_weeks_ago(source: str, n: int) -> Column:
     """The item's ``source`` exactly ``n`` weeks earlier (by epoch value, not row)."""
-    return F.max(source).over(ITEM_WEEKS.rangeBetween(-n, -n))
+    return F.max(source).over(item_weeks().rangeBetween(-n, -n))
 
 
 def add_lags(df: DataFrame, lags: Iterable[int] = LAGS, source: str = "sales") -> DataFrame:
@@ -43,7 +52,7 @@ def add_last_year(df: DataFrame, source: str = "sales") -> DataFrame:
 
 
 def _trailing(n: int):
-    return ITEM_WEEKS.rowsBetween(-n, -1)
+    return item_weeks().rowsBetween(-n, -1)
 
 
 ROLLING_STATS = {
@@ -71,28 +80,29 @@ def add_rolling(df: DataFrame, stats: Iterable[str] = ("mean", "median", "std"),
     return df.withColumns(rolling_columns(stats, periods, source))
 
 
-EARLIER = ITEM_WEEKS.rowsBetween(Window.unboundedPreceding, -1)
+def _earlier():
+    return item_weeks().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def expanding_median_code(source: str = "sales") -> Column:
     """Median of all earlier values of the item, truncated to bigint; 0 at the first row."""
-    med = F.percentile(F.col(source), F.lit(0.5)).over(EARLIER)
+    med = F.percentile(F.col(source), F.lit(0.5)).over(_earlier())
     return F.coalesce(med.cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def expanding_mean(source: str = "sales") -> Column:
     """Mean of all earlier values of the item; null at the first row."""
-    return F.avg(source).over(EARLIER)
+    return F.avg(source).over(_earlier())
 
 
 def life_to_date() -> Column:
     """1 for the item's first week, 2 for the next, and so on."""
-    return F.row_number().over(ITEM_WEEKS).cast("bigint")
+    return F.row_number().over(item_weeks()).cast("bigint")
 
 
 def age_in_slice() -> Column:
     """Weeks since the item's first week of the frame it is computed on (0-based)."""
-    return (F.col("epoch_week") - F.min("epoch_week").over(ITEM)).cast("bigint")
+    return (F.col("epoch_week") - F.min("epoch_week").over(item_window())).cast("bigint")
 
 
 def build_ratio(lag_near: str, lag_far: str) -> Column:
@@ -105,9 +115,9 @@ def add_build_ratios(df: DataFrame, periods: Iterable[int] = PERIODS) -> DataFra
     return df.withColumns({f"build_{n}": build_ratio("lag_1", f"lag_{n}") for n in periods})
 
 
-def iqr_bounds(source: str = "sales", multiplier: float = 1.5, window=ITEM) -> dict[str, Column]:
+def iqr_bounds(source: str = "sales", multiplier: float = 1.5, window=None) -> dict[str, Column]:
     """Item quartiles (linear interpolation) and upper threshold ``q3 + m*(q3 - q1)``."""
-    q = F.percentile(F.col(source), F.array(F.lit(0.25), F.lit(0.75))).over(window)
+    q = F.percentile(F.col(source), F.array(F.lit(0.25), F.lit(0.75))).over(window if window is not None else item_window())
     q1, q3 = q.getItem(0), q.getItem(1)
     return {"q1": q1, "q3": q3, "upper_threshold": q3 + F.lit(multiplier) * (q3 - q1)}
 

@@ -25,6 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weekcast.functions.shipping import ship_module
+
+ship_module(__name__)
+
 
 def _partition_top_k(queries: pd.DataFrame, key: str, features: list[str], k: int):
     q_keys = queries[key].to_numpy()

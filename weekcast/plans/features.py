@@ -466,8 +466,8 @@ def trend_uplift(spark: SparkSession, data_dir: str, pct: float = 10.0) -> DataF
     """What-if: linear uplift rising from 0 to ``pct`` percent across each item's weeks,
     rounded half-even and clipped below at 1."""
     df = _panel(spark, data_dir)
-    i = (F.row_number().over(ft.ITEM_WEEKS) - 1).cast("double")
-    m = F.count(F.lit(1)).over(ft.ITEM).cast("double")
+    i = (F.row_number().over(ft.item_weeks()) - 1).cast("double")
+    m = F.count(F.lit(1)).over(ft.item_window()).cast("double")
     factor = F.when(m <= 1, F.lit(1.0)).otherwise(1 + F.lit(pct / 100.0) * i / (m - 1))
     return df.select("item_id", "week_end", F.greatest(F.lit(1.0), F.bround(F.col("sales") * factor, 0)).alias("adjusted"))
 

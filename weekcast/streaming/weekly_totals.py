@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weekcast.functions.calendar import epoch_week_of, week_end_of_epoch
 from weekcast.functions.choice import normalized_code
+from weekcast.sources import fs
 from weekcast.sources.tables import DAILY_SALES
 
 KEY = ["item_id", "epoch_week"]
@@ -78,7 +79,7 @@ def upsert_batch(table_dir: str):
         if updates.isEmpty():
             return
         merged = updates
-        if os.path.exists(table_dir) and any(n.startswith("epoch_week=") for n in os.listdir(table_dir)):
+        if any(n.startswith("epoch_week=") for n in fs.list_names(spark, table_dir)):
             weeks = updates.select("epoch_week").distinct()
             current = spark.read.parquet(table_dir).withColumn("epoch_week", F.col("epoch_week").cast("bigint"))
             touched = current.join(F.broadcast(weeks), "epoch_week", "left_semi")
