@@ -79,7 +79,7 @@ def _renumber(labels: DataFrame, centers: list, col: str, start: int = 0) -> Dat
     return labels.withColumn(col, expr[F.col("prediction")].cast("int")).drop("prediction")
 
 
-def best_kmeans(points: DataFrame, k: int, seeds: int = 10, max_iter: int = 50):
+def best_kmeans(points: DataFrame, k: int, seeds: int = 10, max_iter: int = 20):
     """Fit k-means with ``seeds`` different seeds and keep the lowest training cost."""
     best = None
     for s in range(seeds):

@@ -16,7 +16,7 @@ from weekcast.models.catalog import CLUSTER_COLUMNS, CLUSTER_MODEL_FIELDS
 from weekcast.models.feature_table import base_features
 from weekcast.models.forecast import recursive_forecast as recursive_model
 from weekcast.plans import common
-from weekcast.session import new_output_dir
+from weekcast.session import new_output_dir, shared_dir
 from weekcast.sources import sinks
 
 TRAIN_END = "_train_end"
@@ -40,6 +40,7 @@ class Context:
         self.test_start = self.train_end + 1
         if flavour == "tuning":
             bounds = bounds.withColumn("train_end", F.col("tune_train_end"))
+        shared_dir(spark)
         feats = base_features(self.panel, bounds).withColumn(TRAIN_END, F.lit(self.train_end))
         self.features = feats.persist(StorageLevel.MEMORY_AND_DISK)
         self._items = None
@@ -53,14 +54,16 @@ class Context:
 
     def labels(self) -> DataFrame:
         if self._labels is None:
-            self._labels = cl.all_cluster_labels(self.features, TRAIN_END).persist(StorageLevel.MEMORY_AND_DISK)
+            # One row per item; checkpointed so later plans do not carry the clustering lineage.
+            self._labels = cl.all_cluster_labels(self.features, TRAIN_END).checkpoint()
         return self._labels
 
     def with_clusters(self) -> DataFrame:
         return self.features.join(self.labels(), "item_id", "left")
 
     def training_rows(self) -> DataFrame:
-        return self.with_clusters().where(F.col("epoch_week") <= self.train_end)
+        """Training weeks with clusters, checkpointed: every model fit reads them."""
+        return self.with_clusters().where(F.col("epoch_week") <= self.train_end).checkpoint()
 
     def per_week(self, labels: DataFrame, col: str) -> DataFrame:
         """Item labels joined to all of the item's panel weeks."""
@@ -201,7 +204,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None =
     cluster models and averaging; joined to the actual sales of those weeks."""
     ctx = Context(spark, data_dir)
     feats = ctx.with_clusters()
-    models = tr.train_all(feats.where(F.col("epoch_week") <= ctx.train_end))
+    models = tr.train_all(ctx.training_rows())
     end = ctx.hi if horizon is None else min(ctx.hi, ctx.test_start + horizon - 1)
     fc = recursive_model(feats, models, ctx.test_start, end)
     actual = ctx.panel.select("item_id", "epoch_week", F.col("sales").alias("actual_sales"))
