@@ -24,6 +24,8 @@ so they do not depend on the seed of a run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -79,19 +81,25 @@ def _renumber(labels: DataFrame, centers: list, col: str, start: int = 0) -> Dat
     return labels.withColumn(col, expr[F.col("prediction")].cast("int")).drop("prediction")
 
 
-def best_kmeans(points: DataFrame, k: int, seeds: int = 10, max_iter: int = 20):
-    """Fit k-means with ``seeds`` different seeds and keep the lowest training cost."""
-    best = None
-    for s in range(seeds):
-        model = KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="features").fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+def best_kmeans(points: DataFrame, k: int, seeds: int = 10, max_iter: int = 20, workers: int = 10):
+    """Fit k-means with ``seeds`` different seeds and keep the lowest training cost.
+
+    The fits are independent; the driver submits them from a thread pool so
+    their (small, item-level) jobs run side by side.  Ties in cost keep the
+    lowest seed, so the result does not depend on completion order.
+    """
+    def fit(seed: int):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(points)
+        return model.summary.trainingCost, seed, model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, seeds))) as pool:
+        fits = list(pool.map(fit, range(seeds)))
+    return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
 def kmeans_labels(items: DataFrame, cols: list[str], out: str, k: int = 5, seeds: int = 10) -> DataFrame:
     pts = _assemble(items, cols).select("item_id", "features").cache()
+    pts.count()
     model = best_kmeans(pts, k, seeds)
     labels = _renumber(model.transform(pts).select("item_id", "prediction"), model.clusterCenters(), out)
     return labels
@@ -190,6 +198,7 @@ def trend_labels(items: DataFrame, out: str, k: int = 5, seeds: int = 10) -> Dat
     vec = VectorAssembler(inputCols=[f"_i_{c}" for c in cols], outputCol="_raw").transform(imputed.na.fill(0.0))
     scaled = StandardScaler(withMean=True, withStd=True, inputCol="_raw", outputCol="features").fit(vec).transform(vec)
     pts = scaled.select("item_id", "features").cache()
+    pts.count()
     model = best_kmeans(pts, k, seeds)
     return _renumber(model.transform(pts).select("item_id", "prediction"), model.clusterCenters(), out)
 

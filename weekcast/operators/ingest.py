@@ -25,11 +25,14 @@ def sellable_lines(raw: DataFrame) -> DataFrame:
     """One row per ``row_id`` of lines with units not null and at least 1.
 
     The filter runs before the de-duplication (copies are equal rows, so the
-    order does not matter) and is pushed into the Parquet scan.  The
-    de-duplication shuffles on ``row_id``, which spreads evenly even when one
-    item holds a large share of the lines.
+    order does not matter) and is pushed into the Parquet scan.  A
+    re-delivered line repeats the whole row, so a ``distinct`` over the kept
+    columns removes exactly the copies; unlike ``dropDuplicates`` on the key
+    alone it plans as a hash aggregation with a map-side partial step.  The
+    shuffle is keyed on the whole line (``row_id`` first), which spreads
+    evenly even when one item holds a large share of the lines.
     """
-    return _normalized(raw.where(F.col("units") >= 1)).dropDuplicates(["row_id"])
+    return _normalized(raw.where(F.col("units") >= 1)).distinct()
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
@@ -42,9 +45,9 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
         .otherwise("fractional_units")
     )
     bad = raw.where(units.isNull() | (units < 1))
-    return _normalized(bad).dropDuplicates(["row_id"]).withColumn("reason", reason)
+    return _normalized(bad).distinct().withColumn("reason", reason)
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """Every line once per ``row_id``, units kept as delivered (null included)."""
-    return _normalized(raw).dropDuplicates(["row_id"])
+    return _normalized(raw).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators.ingest import sellable_lines
 from weekcast.operators.weekly import dense_panel, split_bounds, weekly_sales
+from weekcast.session import shared_dir
 from weekcast.sources import tables
 
 
@@ -15,11 +16,20 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_sales(lines(spark, data_dir))
+    """Weekly totals, checkpointed to the shared folder.
 
+    Every job reads the totals several times (item qualification, span,
+    panel facts, bounds).  Those reads prune different columns, so Spark could
+    not reuse one shuffle for them and would scan and de-duplicate the raw
+    lines once per read.  Materialising the totals (a small fraction of the
+    lines) makes that one pass, and the checkpoint survives lost executors.
+    """
+    shared_dir(spark)
+    return weekly_sales(lines(spark, data_dir)).checkpoint()
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dense_panel(weekly(spark, data_dir))
+
+def panel(spark: SparkSession, data_dir: str, weekly_totals: DataFrame | None = None) -> DataFrame:
+    return dense_panel(weekly_totals if weekly_totals is not None else weekly(spark, data_dir))
 
 
 def bounds_of(df: DataFrame) -> DataFrame:

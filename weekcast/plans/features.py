@@ -25,8 +25,10 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.panel(spark, data_dir)
 
 
-def _panel_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct panel weeks, generated from the span of the qualified items."""
+def _panel_weeks(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
+    """Distinct panel weeks, generated from the span of the qualified items (or of ``panel``)."""
+    if panel is not None:
+        return week_calendar(panel.agg(F.min("epoch_week").alias("lo"), F.max("epoch_week").alias("hi")))
     items = qualified_items(common.weekly(spark, data_dir))
     return week_calendar(week_span(items))
 
@@ -254,8 +256,9 @@ SELECT DISTINCT week_end, epoch_week, {SQL_HOLIDAY_CASE} AS holiday_flag FROM pa
 def promo_spike(spark: SparkSession, data_dir: str, threshold: float = 1.5, lookback: int = 3) -> DataFrame:
     """Holiday flag raised to 2 on weeks whose median sales spike against the same
     ISO week of up to three earlier years."""
-    spikes = ft.promo_spike_weeks(_panel(spark, data_dir), threshold, lookback)
-    weeks = ft.add_holiday_flag(_panel_weeks(spark, data_dir))
+    panel = _panel(spark, data_dir)
+    spikes = ft.promo_spike_weeks(panel, threshold, lookback)
+    weeks = ft.add_holiday_flag(_panel_weeks(spark, data_dir, panel))
     return ft.apply_promo_spike(weeks, spikes).select("week_end", "epoch_week", "holiday_flag")
 
 

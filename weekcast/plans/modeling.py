@@ -26,13 +26,16 @@ class Context:
     """Panel, scalar split bounds and the base feature table of one split flavour.
 
     ``flavour`` is ``"prediction"`` (train to floor(0.8 n)) or ``"tuning"``
-    (train to floor(0.7 n)).  The base features are persisted because the
-    clusterings and the model fits read them several times.
+    (train to floor(0.7 n)).  The base features stay a lazy plan, so a job
+    computes only the window features it reads (Catalyst prunes the rest);
+    the small per-item inputs and labels are persisted or checkpointed, and
+    the training rows are checkpointed before the model fits.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, flavour: str = "prediction"):
+    def __init__(self, spark: SparkSession, data_dir: str, flavour: str = "prediction",
+                 weekly: DataFrame | None = None):
         self.spark = spark
-        self.panel = common.panel(spark, data_dir)
+        self.panel = common.panel(spark, data_dir, weekly)
         bounds = common.bounds_of(self.panel)
         b = bounds.first().asDict()
         self.lo, self.hi = b["lo"], b["hi"]
@@ -42,7 +45,7 @@ class Context:
             bounds = bounds.withColumn("train_end", F.col("tune_train_end"))
         shared_dir(spark)
         feats = base_features(self.panel, bounds).withColumn(TRAIN_END, F.lit(self.train_end))
-        self.features = feats.persist(StorageLevel.MEMORY_AND_DISK)
+        self.features = feats
         self._items = None
         self._labels = None
 
@@ -76,8 +79,9 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding, holiday and partition features and six item-cluster columns, for the
     tuning split and for the prediction split; written partitioned by ``split``."""
     parts = []
+    weekly = common.weekly(spark, data_dir)
     for flavour in ("tuning", "prediction"):
-        ctx = Context(spark, data_dir, flavour)
+        ctx = Context(spark, data_dir, flavour, weekly)
         parts.append(ctx.with_clusters().drop(TRAIN_END).withColumn("split", F.lit(flavour)))
     table = parts[0].unionByName(parts[1])
     return sinks.write_parquet(table, new_output_dir(spark, "feature_table"), partition_by=["split"])

@@ -127,7 +127,7 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: panel items, first/last week and epoch, number of weeks, rows,
     and the number of items in the weekly totals before the 25-week rule."""
     weekly = common.weekly(spark, data_dir)
-    panel = common.panel(spark, data_dir)
+    panel = common.panel(spark, data_dir, weekly)
     p = panel.agg(
         F.count_distinct("item_id").alias("items"),
         F.min("week_end").alias("first_week"),
@@ -209,9 +209,7 @@ FROM w, bw GROUP BY item_id, bw.train_end HAVING count(*) FILTER (WHERE epoch_we
 """
 
 
-def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per panel item, the number of zero-sales weeks up to and after the end of training."""
-    panel = common.panel(spark, data_dir)
+def _zero_counts_of(panel: DataFrame) -> DataFrame:
     b = common.bounds_of(panel).select("train_end")
     zero = F.col("sales") == 0
     pre = F.col("epoch_week") <= F.col("train_end")
@@ -221,6 +219,11 @@ def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel item, the number of zero-sales weeks up to and after the end of training."""
+    return _zero_counts_of(common.panel(spark, data_dir))
+
+
 ZERO_COUNTS_SQL = f"""WITH {SQL_PANEL_CTE}
 SELECT item_id, count(*) FILTER (WHERE sales = 0 AND epoch_week <= train_end) AS zero_pre,
        count(*) FILTER (WHERE sales = 0 AND epoch_week > train_end) AS zero_post
@@ -232,7 +235,7 @@ def drop_sparse(spark: SparkSession, data_dir: str, min_post: int = 10, min_pre:
     """Optional panel filter: drop items with fewer than ``min_post`` zero weeks after
     training or fewer than ``min_pre`` before (the zero-week rule)."""
     panel = common.panel(spark, data_dir)
-    counts = zero_counts(spark, data_dir)
+    counts = _zero_counts_of(panel)
     sparse = counts.where((F.col("zero_post") < min_post) | (F.col("zero_pre") < min_pre)).select("item_id")
     return panel.join(sparse, "item_id", "left_anti").select("item_id", "week_end", "epoch_week", "sales")
 
