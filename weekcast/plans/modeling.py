@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weekcast.models import clustering as cl
 from weekcast.models import training as tr
+from weekcast.models.additive import HOLIDAYS, holiday_calendar as calendar_of_years, holiday_weeks as weeks_of_calendar
 from weekcast.models.additive import additive_forecast as additive_model
 from weekcast.models.catalog import CLUSTER_COLUMNS, CLUSTER_MODEL_FIELDS
 from weekcast.models.feature_table import base_features
@@ -223,6 +224,61 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return additive_model(panel, b["train_end"], b["test_start"], b["hi"])
 
 
+def _panel_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return common.panel(spark, data_dir).select(F.year("week_end").alias("year")).distinct()
+
+
+def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public (US federal rules) and retail holidays of every panel year with their
+    day windows: the holiday inputs of the additive model."""
+    return calendar_of_years(_panel_years(spark, data_dir))
+
+
+# Holidays of every panel year in SQL: ``hc(holiday, ds, lower_window, upper_window)``.
+SQL_HOLIDAYS_CTE = common.SQL_PANEL_CTE + r""",
+y AS (SELECT DISTINCT CAST(year(week_end) AS INTEGER) AS year FROM panel),
+d AS (SELECT year, make_date(year, 1, 1) AS jan1, make_date(year, 2, 1) AS feb1, make_date(year, 5, 31) AS may31,
+             make_date(year, 9, 1) AS sep1, make_date(year, 10, 1) AS oct1, make_date(year, 11, 1) AS nov1 FROM y),
+t AS (SELECT *, nov1 + CAST((4 - dayofweek(nov1) + 7) % 7 + 21 AS INTEGER) AS tg FROM d),
+hc AS (
+    SELECT 'new_years_day' AS holiday, jan1 AS ds, 0 AS lower_window, 0 AS upper_window FROM t
+    UNION ALL SELECT 'martin_luther_king_day', jan1 + CAST((1 - dayofweek(jan1) + 7) % 7 + 14 AS INTEGER), 0, 0 FROM t
+    UNION ALL SELECT 'presidents_day', feb1 + CAST((1 - dayofweek(feb1) + 7) % 7 + 14 AS INTEGER), 0, 0 FROM t
+    UNION ALL SELECT 'memorial_day', may31 - CAST((dayofweek(may31) - 1 + 7) % 7 AS INTEGER), 0, 0 FROM t
+    UNION ALL SELECT 'juneteenth', make_date(year, 6, 19), 0, 0 FROM t
+    UNION ALL SELECT 'independence_day', make_date(year, 7, 4), 0, 0 FROM t
+    UNION ALL SELECT 'labor_day', sep1 + CAST((1 - dayofweek(sep1) + 7) % 7 AS INTEGER), 0, 0 FROM t
+    UNION ALL SELECT 'columbus_day', oct1 + CAST((1 - dayofweek(oct1) + 7) % 7 + 7 AS INTEGER), 0, 0 FROM t
+    UNION ALL SELECT 'veterans_day', make_date(year, 11, 11), 0, 0 FROM t
+    UNION ALL SELECT 'thanksgiving', tg, 0, 0 FROM t
+    UNION ALL SELECT 'christmas_day', make_date(year, 12, 25), 0, 0 FROM t
+    UNION ALL SELECT 'black_friday', tg + 1, 0, 0 FROM t
+    UNION ALL SELECT 'cyber_monday', tg + 4, 0, 0 FROM t
+    UNION ALL SELECT 'peak_season', tg + 7, 0, CAST(date_diff('day', tg + 7, make_date(year, 12, 18)) AS INTEGER) FROM t
+)"""
+
+HOLIDAY_CALENDAR_SQL = f"WITH {SQL_HOLIDAYS_CTE}\nSELECT holiday, ds, lower_window, upper_window FROM hc"
+
+
+def holiday_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel week, a 0/1 column per holiday whose day window falls in the week."""
+    panel = common.panel(spark, data_dir)
+    weeks = panel.select("week_end", "epoch_week").distinct()
+    marks = weeks_of_calendar(calendar_of_years(panel.select(F.year("week_end").alias("year")).distinct()))
+    return weeks.join(F.broadcast(marks), "epoch_week", "left").na.fill(0.0, [f"h_{n}" for n in HOLIDAYS]).select(
+        "week_end", "epoch_week", *[f"h_{n}" for n in HOLIDAYS])
+
+
+HOLIDAY_WEEKS_SQL = f"""WITH {SQL_HOLIDAYS_CTE},
+days AS (SELECT holiday, unnest(generate_series(ds + lower_window, ds + upper_window, INTERVAL 1 DAY))::DATE AS day FROM hc),
+marks AS (SELECT DISTINCT holiday, CAST(floor((date_diff('day', DATE '1970-01-04', day) + 6) / 7) AS BIGINT) AS epoch_week
+          FROM days),
+wk AS (SELECT DISTINCT week_end, epoch_week FROM panel)
+SELECT week_end, epoch_week, {", ".join(f"CAST(count(*) FILTER (WHERE holiday = '{n}') > 0 AS DOUBLE) AS h_{n}" for n in HOLIDAYS)}
+FROM wk LEFT JOIN marks USING (epoch_week) GROUP BY week_end, epoch_week
+"""
+
+
 __all__ = [
     "build_feature_table", "kmeans_cluster", "gmm_cluster", "hac_cluster", "seasonal_cluster", "trend_cluster",
     "train_main", "train_by_cluster", "feature_importance", "model_registry", "model_routing",

@@ -407,3 +407,27 @@ SELECT DISTINCT row_id,
        CASE WHEN month(sale_date) = 12 AND day(sale_date) BETWEEN 11 AND 25 THEN units * 2.0 ELSE units END AS units_adj
 FROM daily_sales WHERE units >= 1
 """
+
+
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines set aside by the ingest (null, zero, negative or fractional units),
+    once per line, with the reason."""
+    return ingest.quarantined_lines(tables.daily_sales(spark, data_dir))
+
+
+QUARANTINED_LINES_SQL = r"""
+SELECT DISTINCT row_id, sale_date, upper(regexp_replace(item_code, '^\s+|\s+$', '', 'g')) AS item_id, units, loaded_at,
+       CASE WHEN units IS NULL THEN 'null_units' WHEN units = 0 THEN 'zero_units' WHEN units < 0 THEN 'negative_units'
+            ELSE 'fractional_units' END AS reason
+FROM daily_sales WHERE units IS NULL OR units < 1
+"""
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly totals written as CSV with a header and read back with their schema
+    (the exchange format of downstream tools)."""
+    weekly = common.weekly(spark, data_dir)
+    return sinks.write_csv(weekly, new_output_dir(spark, "weekly_sales_csv"))
+
+
+CSV_ROUNDTRIP_SQL = WEEKLY_SALES_SQL
