@@ -15,13 +15,12 @@ from weekcast.functions.choice import normalized_code
 LINE_COLUMNS = ["row_id", "sale_date", "item_id", "units", "loaded_at"]
 
 
-def _normalized(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "row_id", "sale_date", normalized_code("item_code").alias("item_id"), "units", "loaded_at"
-    )
+def _normalized(raw: DataFrame, loaded_at: bool = True) -> DataFrame:
+    cols = ["row_id", "sale_date", normalized_code("item_code").alias("item_id"), "units"]
+    return raw.select(*cols, *(["loaded_at"] if loaded_at else []))
 
 
-def sellable_lines(raw: DataFrame) -> DataFrame:
+def sellable_lines(raw: DataFrame, loaded_at: bool = True) -> DataFrame:
     """One row per ``row_id`` of lines with units not null and at least 1.
 
     The filter runs before the de-duplication (copies are equal rows, so the
@@ -30,9 +29,10 @@ def sellable_lines(raw: DataFrame) -> DataFrame:
     columns removes exactly the copies; unlike ``dropDuplicates`` on the key
     alone it plans as a hash aggregation with a map-side partial step.  The
     shuffle is keyed on the whole line (``row_id`` first), which spreads
-    evenly even when one item holds a large share of the lines.
+    evenly even when one item holds a large share of the lines.  Without
+    ``loaded_at`` the key and the shuffled rows are one column narrower.
     """
-    return _normalized(raw.where(F.col("units") >= 1)).distinct()
+    return _normalized(raw.where(F.col("units") >= 1), loaded_at).distinct()
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:

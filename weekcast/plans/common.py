@@ -12,7 +12,8 @@ from weekcast.sources import tables
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sellable_lines(tables.daily_sales(spark, data_dir))
+    """Sellable lines, once each: row_id, sale_date, item_id, units."""
+    return sellable_lines(tables.daily_sales(spark, data_dir), loaded_at=False)
 
 
 def weekly(spark: SparkSession, data_dir: str) -> DataFrame:
