@@ -138,11 +138,13 @@ def test_knn_fill_matches_brute_force(spark):
             v[0] = v[1] = np.nan
         rows.append((f"k{i:02d}", *[None if np.isnan(x) else float(x) for x in v]))
     df = spark.createDataFrame(rows, "key string, f1 double, f2 double, f3 double").repartition(5)
-    got = knn_fill(df, "key", ["f1", "f2", "f3"], k=5, max_queries=4).toPandas().sort_values("key").reset_index(drop=True)
     want = _brute_knn(pd.DataFrame(rows, columns=["key", "f1", "f2", "f3"]), ["f1", "f2", "f3"], 5)
     want = want.sort_values("key").reset_index(drop=True)
-    for c in ["f1", "f2", "f3"]:
-        assert np.allclose(got[c].astype(float), want[c].astype(float), equal_nan=True)
+    for blocks in [{"max_queries": 4}, {"max_queries": 3, "max_refs": 7}, {}]:
+        got = knn_fill(df, "key", ["f1", "f2", "f3"], k=5, **blocks).toPandas()
+        got = got.sort_values("key").reset_index(drop=True)
+        for c in ["f1", "f2", "f3"]:
+            assert np.allclose(got[c].astype(float), want[c].astype(float), equal_nan=True), blocks
 
 
 def test_forward_fill_matches_pandas_over_many_partitions(spark):

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import week_start_of_epoch
 from weekcast.operators import features as ft
+from weekcast.operators.weekly import attach
 
 KMEANS_BINS = ["lag_1", "lag_4", "lag_13", "lag_52", "roll_mean_4", "roll_mean_13", "roll_mean_52"]
 GAUSSIAN_BINS = ["lag_1", "lag_4", "lag_13", "roll_std_4", "roll_std_13", "roll_std_52"]
@@ -55,7 +56,7 @@ def item_inputs(features: DataFrame, train_end_col: str = "train_end", q: int =
         F.array_distinct(F.percentile(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), probs)).alias(f"_e_{c}")
         for c in BINNED
     ])
-    df = features.crossJoin(F.broadcast(edges))
+    df = attach(features, edges)
     bins = {f"_b_{c}": ft.bin_by_edges(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), f"_e_{c}") for c in BINNED}
     df = df.withColumns(bins)
     e, te = F.col("epoch_week"), F.col(train_end_col)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import calendar_columns, holiday_flag, seasonal_phase
 from weekcast.operators import features as ft
+from weekcast.operators.weekly import attach
 
 WINDOW_FEATURES = (
     ["ly", "lag_1", "lag_4", "lag_13", "lag_52"]
@@ -43,7 +44,7 @@ def base_features(panel: DataFrame, bounds: DataFrame, promo: bool = True) -> Da
     b = bounds.select("train_end", "hi")
     e = F.col("epoch_week")
     part = F.when(e <= F.col("train_end"), 1).when(e <= F.col("hi"), 2).otherwise(3).cast("int")
-    df = df.crossJoin(F.broadcast(b)).withColumn("partition", part).drop("train_end", "hi")
+    df = attach(df, b).withColumn("partition", part).drop("train_end", "hi")
 
     weeks = panel.select("week_end").distinct().withColumn("holiday_flag", holiday_flag("week_end"))
     if promo:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import calendar_columns, holiday_flag, seasonal_phase, week_start_of_epoch
 from weekcast.functions.choice import safe_ratio
+from weekcast.operators.weekly import attach
 
 LAGS = (1, 4, 13, 52)
 PERIODS = (4, 13, 52)
@@ -214,4 +215,4 @@ def add_quantile_bin(df: DataFrame, source: str, out: str, q: int = 5,
                      edges_from: DataFrame | None = None) -> DataFrame:
     """Bin ``source`` into ``q`` quantile bins whose edges come from ``edges_from`` (default: ``df``)."""
     edges = quantile_edges(edges_from if edges_from is not None else df, source, q, "_edges")
-    return df.crossJoin(F.broadcast(edges)).withColumn(out, bin_by_edges(source, "_edges")).drop("_edges")
+    return attach(df, edges).withColumn(out, bin_by_edges(source, "_edges")).drop("_edges")

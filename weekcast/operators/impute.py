@@ -7,12 +7,16 @@ item with a missing feature (a "query") takes, for each missing feature, the
 mean over its ``k`` nearest complete items, measured by Euclidean distance
 on the features it does have (ties by key).
 
-No pair set is built.  Queries are broadcast in chunks of at most
-``max_queries`` rows (a checked size; more queries mean more chunks, never a
-bigger broadcast).  Each partition of complete items computes, in NumPy, its
-own ``k`` nearest per query and emits only those, so a shuffle carries at
-most ``partitions x k`` candidates per query.  A window per query then keeps
-the global ``k`` nearest, which is exact.
+The search is an exact block nested-loop join that runs entirely on the
+executors.  Complete rows are hashed into reference blocks of at most about
+``max_refs`` rows, queries into query blocks of at most about
+``max_queries`` rows; each query block is paired with every reference block
+(rows are replicated with ``explode``, no join of row pairs is planned).  A
+cogrouped pandas function computes, in NumPy, the ``k`` nearest of each query
+within its reference block and emits only those, so the shuffle after it
+carries at most ``blocks x k`` candidates per query.  A window per query then
+keeps the global ``k`` nearest, which is exact.  No group grows with the data:
+more rows mean more blocks, never bigger ones.
 """
 
 from __future__ import annotations
@@ -29,69 +33,81 @@ from weekcast.functions.shipping import ship_module
 
 ship_module(__name__)
 
+# Upper bound on query x reference distance cells held in memory at once.
+_CELLS = 2_000_000
 
-def _partition_top_k(queries: pd.DataFrame, key: str, features: list[str], k: int):
-    q_keys = queries[key].to_numpy()
-    q_vals = queries[features].to_numpy(dtype="float64")
-    q_mask = ~np.isnan(q_vals)
-
-    def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        c_keys = part[key].to_numpy()
-        c_vals = part[features].to_numpy(dtype="float64")
-        order_key = np.argsort(c_keys, kind="stable")
-        c_keys, c_vals = c_keys[order_key], c_vals[order_key]
+
+def _block_top_k(key: str, features: list[str], k: int):
+    def run(refs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        if refs.empty or queries.empty:
+            return pd.DataFrame(columns=["_q", "_nb", "_dist", *features])
+        r_keys = refs[key].to_numpy()
+        r_vals = refs[features].to_numpy(dtype="float64")
+        q_keys = queries[key].to_numpy()
+        q_vals = queries[features].to_numpy(dtype="float64")
+        q_have = ~np.isnan(q_vals)
         out = []
-        for qk, qv, qm in zip(q_keys, q_vals, q_mask):
-            diff = c_vals[:, qm] - qv[qm]
-            dist = np.einsum("ij,ij->i", diff, diff)
-            take = min(k, len(dist))
-            idx = np.argsort(dist, kind="stable")[:take]
-            sel = pd.DataFrame(c_vals[idx], columns=features)
-            sel.insert(0, "_dist", dist[idx])
-            sel.insert(0, "_nb", c_keys[idx])
-            sel.insert(0, "_q", qk)
-            out.append(sel)
-        if out:
-            yield pd.concat(out, ignore_index=True)
+        # Queries with the same present features share one vectorised distance pass.
+        patterns, pattern_of = np.unique(q_have, axis=0, return_inverse=True)
+        step = max(1, _CELLS // max(1, len(r_keys)))
+        for p, have in enumerate(patterns):
+            rows = np.nonzero(pattern_of.ravel() == p)[0]
+            cols = np.nonzero(have)[0]
+            for start in range(0, len(rows), step):
+                chunk = rows[start:start + step]
+                diff = r_vals[None, :, cols] - q_vals[chunk][:, None, cols]
+                dist = np.einsum("qrf,qrf->qr", diff, diff)
+                take = min(k, dist.shape[1])
+                kth = np.partition(dist, take - 1, axis=1)[:, take - 1]
+                for i, qi in enumerate(chunk):
+                    near = np.nonzero(dist[i] <= kth[i])[0]
+                    near = near[np.lexsort((r_keys[near], dist[i, near]))][:take]
+                    sel = pd.DataFrame(r_vals[near], columns=features)
+                    sel.insert(0, "_dist", dist[i, near])
+                    sel.insert(0, "_nb", r_keys[near])
+                    sel.insert(0, "_q", q_keys[qi])
+                    out.append(sel)
+        return pd.concat(out, ignore_index=True)
 
     return run
 
 
 def knn_fill(df: DataFrame, key: str, features: list[str], k: int = 5,
-             max_queries: int = 50_000) -> DataFrame:
+             max_queries: int = 20_000, max_refs: int = 200_000) -> DataFrame:
     """Fill nulls of ``features`` from the ``k`` nearest complete rows (one row per ``key``)."""
     present = F.lit(True)
     for f in features:
         present = present & F.col(f).isNotNull()
-    complete = df.where(present).select(key, *[F.col(f).cast("double") for f in features])
-    incomplete = df.where(~present).select(key, *[F.col(f).cast("double") for f in features])
+    cast = [F.col(f).cast("double").alias(f) for f in features]
+    complete = df.where(present).select(key, *cast)
+    incomplete = df.where(~present).select(key, *cast)
 
-    n_queries = incomplete.count()
-    if n_queries == 0:
+    sizes = df.agg(F.count_if(present).alias("refs"), F.count_if(~present).alias("queries")).first()
+    if not sizes["queries"] or not sizes["refs"]:
         return df
-    chunks = max(1, math.ceil(n_queries / max_queries))
+    ref_blocks = max(1, math.ceil(sizes["refs"] / max_refs))
+    query_blocks = max(1, math.ceil(sizes["queries"] / max_queries))
+
+    def blocks(n: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    refs = complete.select("*", F.pmod(F.xxhash64(key), F.lit(ref_blocks)).alias("_rb"),
+                           blocks(query_blocks).alias("_qb"))
+    queries = incomplete.select("*", blocks(ref_blocks).alias("_rb"),
+                                F.pmod(F.xxhash64(key), F.lit(query_blocks)).alias("_qb"))
     key_type = df.schema[key].dataType
     cand_schema = T.StructType(
         [T.StructField("_q", key_type), T.StructField("_nb", key_type), T.StructField("_dist", T.DoubleType())]
         + [T.StructField(f, T.DoubleType()) for f in features]
     )
-    fills = None
-    for c in range(chunks):
-        chunk = incomplete.where(F.pmod(F.xxhash64(key), F.lit(chunks)) == c) if chunks > 1 else incomplete
-        queries = chunk.toPandas()
-        if queries.empty:
-            continue
-        cand = complete.mapInPandas(_partition_top_k(queries, key, features, k), cand_schema)
-        rank = F.row_number().over(Window.partitionBy("_q").orderBy("_dist", "_nb"))
-        nearest = cand.withColumn("_rn", rank).where(F.col("_rn") <= k)
-        part = nearest.groupBy(F.col("_q").alias(key)).agg(*[F.avg(f).alias(f"_fill_{f}") for f in features])
-        fills = part if fills is None else fills.unionByName(part)
-    if fills is None:
-        return df
+    cand = (
+        refs.groupBy("_rb", "_qb")
+        .cogroup(queries.groupBy("_rb", "_qb"))
+        .applyInPandas(_block_top_k(key, features, k), cand_schema)
+    )
+    rank = F.row_number().over(Window.partitionBy("_q").orderBy("_dist", "_nb"))
+    nearest = cand.withColumn("_rn", rank).where(F.col("_rn") <= k)
+    fills = nearest.groupBy(F.col("_q").alias(key)).agg(*[F.avg(f).alias(f"_fill_{f}") for f in features])
     filled = df.join(fills, key, "left")
     return filled.select(
         *[F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) if c in features else F.col(c) for c in df.columns]

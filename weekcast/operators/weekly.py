@@ -5,8 +5,9 @@ Scale notes
 * Weekly totals aggregate with a map-side partial sum, so a hot item is
   reduced to at most one row per week and task before anything is shuffled
   by item.
-* The panel grid is generated per item with ``sequence`` from a one-row span
-  (broadcast: exactly one row) instead of joining against a calendar table.
+* The panel grid is generated per item with ``sequence`` over the span, which
+  reaches every task as a scalar subquery (one value, computed once) instead
+  of a join against a calendar table.
 * The grid is joined to the weekly totals on (item_id, epoch_week); every
   item then has the same number of rows, so item-partitioned windows are
   evenly sized whatever the sales skew.
@@ -66,7 +67,7 @@ def dense_panel(weekly: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     """
     items = qualified_items(weekly, min_weeks).select("item_id", "first_epoch", "last_epoch")
     span = week_span(items)
-    grid = items.select("item_id").crossJoin(F.broadcast(span)).select(
+    grid = attach(items.select("item_id"), span).select(
         "item_id", F.explode(F.sequence("lo", "hi")).alias("epoch_week")
     )
     facts = weekly.select("item_id", "epoch_week", "sales")
@@ -136,5 +137,16 @@ def bounds_table(bounds: DataFrame) -> DataFrame:
 
 
 def with_bounds(panel: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Attach the one-row bounds to every panel row (broadcast of one row)."""
-    return panel.crossJoin(F.broadcast(bounds))
+    """Attach the one-row bounds to every panel row."""
+    return attach(panel, bounds)
+
+
+def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row frame (bounds, quantile edges, a mode) to each row.
+
+    Each column becomes a scalar subquery.  Spark runs the one-row plan once
+    (scalar subqueries over the same plan are merged into one aggregate) and
+    hands the value to every task as a constant, so no join is planned and
+    nothing scales with the rows of ``df``.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weekcast.functions.calendar import epoch_week_of, week_end_of_epoch
 from weekcast.functions.choice import normalized_code
 from weekcast.operators.fill import forward_fill as ordered_forward_fill
+from weekcast.operators.weekly import attach
 from weekcast.sources import tables
 
 ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
@@ -175,7 +176,7 @@ def mask_export_noise(spark: SparkSession, data_dir: str, factor: float = 1.966,
     kept = lines.join(items_with_dates(lines).select("item_id"), "item_id", "left_semi")
     scaled = kept.withColumn("scaled", F.col("units") * F.lit(factor))
     med = scaled.agg(F.percentile("scaled", F.lit(0.5)).alias("_median"))
-    noisy = scaled.crossJoin(F.broadcast(med)).withColumn(
+    noisy = attach(scaled, med).withColumn(
         "noisy", F.col("scaled") + hashed_normal(F.col("export_id"), seed) * F.lit(noise_share) * F.col("_median"))
     return noisy.select("export_id", "item_id", F.col("day").alias("date"),
                         (F.bround(F.col("noisy") / 10, 0) * 10).alias("masked"))
@@ -188,7 +189,7 @@ def fill_mode(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_id", F.upper(F.regexp_replace("season", r"^\s+|\s+$", "")).alias("season"))
     counts = master.where(F.col("season").isNotNull()).groupBy("season").agg(F.count(F.lit(1)).alias("n"))
     top = counts.agg(F.min_by("season", F.struct(-F.col("n"), F.col("season"))).alias("_mode"))
-    return master.crossJoin(F.broadcast(top)).select("item_id", F.coalesce("season", "_mode").alias("season"))
+    return attach(master, top).select("item_id", F.coalesce("season", "_mode").alias("season"))
 
 
 FILL_MODE_SQL = r"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weekcast.functions.calendar import thanksgiving, week_start_of_epoch
 from weekcast.functions.numeric import floor_log2
 from weekcast.operators import features as ft
-from weekcast.operators.weekly import qualified_items, week_calendar, week_span
+from weekcast.operators.weekly import attach, qualified_items, week_calendar, week_span
 from weekcast.plans import common
 from weekcast.plans.common import SQL_PANEL_CTE
 from weekcast.session import new_output_dir
@@ -179,7 +179,7 @@ def life_to_date_pred(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based age of each week within the prediction slice (from 53 weeks before the test start)."""
     panel = _panel(spark, data_dir)
     b = common.bounds_of(panel).select("test_start")
-    sliced = panel.crossJoin(F.broadcast(b)).where(F.col("epoch_week") >= F.col("test_start") - 53)
+    sliced = attach(panel, b).where(F.col("epoch_week") >= F.col("test_start") - 53)
     return sliced.select(*KEY, ft.age_in_slice().alias("life_to_date"))
 
 
@@ -298,7 +298,7 @@ FROM t
 
 def _train_rows(panel: DataFrame) -> DataFrame:
     b = common.bounds_of(panel).select("train_end")
-    return panel.crossJoin(F.broadcast(b))
+    return attach(panel, b)
 
 
 def item_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +454,7 @@ def sum_by_item(spark: SparkSession, data_dir: str, weeks_back: int = 40) -> Dat
     """Per item totals of sales and last year's sales from ``last week - weeks_back`` on."""
     df = ft.add_last_year(_panel(spark, data_dir))
     b = df.agg((F.max("epoch_week") - weeks_back).alias("start"))
-    rows = df.crossJoin(F.broadcast(b)).where(F.col("epoch_week") >= F.col("start"))
+    rows = attach(df, b).where(F.col("epoch_week") >= F.col("start"))
     return rows.groupBy("item_id").agg(F.sum("sales").alias("sales"), F.sum("ly").alias("ly"))
 
 

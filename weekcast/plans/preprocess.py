@@ -12,6 +12,7 @@ from weekcast.functions.calendar import week_end_of_epoch
 from weekcast.operators import ingest
 from weekcast.operators.weekly import (
     assert_unique,
+    attach,
     bounds_table,
     item_weeks,
     qualified_items,
@@ -137,7 +138,7 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
     raw = weekly.agg(F.count_distinct("item_id").alias("raw_items"))
-    return p.crossJoin(raw).select(
+    return attach(p, raw).select(
         F.col("items").cast("bigint"), "first_week", "last_week", "first_epoch", "last_epoch",
         (F.col("last_epoch") - F.col("first_epoch") + 1).alias("weeks"),
         F.col("rows").cast("bigint"), F.col("raw_items").cast("bigint"),
@@ -193,7 +194,7 @@ def test_only_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that sell only after the end of training (bounds of the weekly totals)."""
     weekly = common.weekly(spark, data_dir)
     b = common.bounds_of(weekly).select("train_end")
-    per_item = weekly.crossJoin(F.broadcast(b)).groupBy("item_id").agg(
+    per_item = attach(weekly, b).groupBy("item_id").agg(
         F.min("epoch_week").alias("first_epoch"),
         F.count_if(F.col("epoch_week") <= F.col("train_end")).alias("in_train"),
     )
@@ -213,7 +214,7 @@ def _zero_counts_of(panel: DataFrame) -> DataFrame:
     b = common.bounds_of(panel).select("train_end")
     zero = F.col("sales") == 0
     pre = F.col("epoch_week") <= F.col("train_end")
-    return panel.crossJoin(F.broadcast(b)).groupBy("item_id").agg(
+    return attach(panel, b).groupBy("item_id").agg(
         F.count_if(zero & pre).cast("bigint").alias("zero_pre"),
         F.count_if(zero & ~pre).cast("bigint").alias("zero_post"),
     )
@@ -257,7 +258,7 @@ def predict_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = common.panel(spark, data_dir)
     b = common.bounds_of(panel).select("test_start")
     rows = (
-        panel.crossJoin(F.broadcast(b))
+        attach(panel, b)
         .where(F.col("epoch_week") >= F.col("test_start") - 53)
         .select("item_id", "week_end", "epoch_week", "sales")
         .orderBy("epoch_week", "item_id")
@@ -283,7 +284,7 @@ def mask_future(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = common.panel(spark, data_dir)
     b = common.bounds_of(panel).select("test_start")
     before = F.col("epoch_week") < F.col("test_start")
-    seeded = panel.crossJoin(F.broadcast(b)).withColumn(
+    seeded = attach(panel, b).withColumn(
         "predict_avg_sales", F.when(before, F.col("sales"))
     )
     return seeded.select(
@@ -308,7 +309,7 @@ def partition_label(spark: SparkSession, data_dir: str) -> DataFrame:
     b = common.bounds_of(panel).select("train_end", "hi")
     e = F.col("epoch_week")
     label = F.when(e <= F.col("train_end"), 1).when(e <= F.col("hi"), 2).otherwise(3).cast("int")
-    return panel.crossJoin(F.broadcast(b)).select("item_id", "week_end", "epoch_week", label.alias("partition"))
+    return attach(panel, b).select("item_id", "week_end", "epoch_week", label.alias("partition"))
 
 
 PARTITION_LABEL_SQL = f"""WITH {SQL_PANEL_CTE}

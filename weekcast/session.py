@@ -41,11 +41,15 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a laptop or a test) is a fresh local folder made and registered.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
+    without one (a laptop or a test) gets a fresh local folder; on a cluster a
+    machine-local folder would be lost with its executor, so a missing
+    setting is an error there.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor shares")
         path = tempfile.mkdtemp(prefix="weekcast-")
         spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
