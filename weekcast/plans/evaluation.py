@@ -229,11 +229,17 @@ SELECT item_id, sales, ly, lgb, yhat, ly - sales AS sales_diff_ly, lgb - sales A
 
 
 def _volume_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    errs = _item_errors(_evaluation(spark, data_dir))
+    return _volumes(_item_errors(_evaluation(spark, data_dir)))
+
+
+def _volumes(errs: DataFrame) -> DataFrame:
+    """Per item totals, the tree predictor whose total is closest to the sales total,
+    and the distances of that total and of last year's total from the sales total."""
     s = F.col("sum_sales")
     pick = argmin_in_order([(p, F.abs(F.col(f"sum_{p}") - s), F.col(f"sum_{p}")) for p in VOLUME_ORDER])
     return errs.select(
         "item_id", "e_rows", F.col("sum_sales").alias("sales_auc"), pick["name"].alias("best_method"),
+        F.col("sum_additive").alias("additive_auc"),
         pick["value"].alias("best_auc"), F.col("sum_ly").alias("ly_auc"),
     ).withColumns({
         "diff_best": F.abs(F.col("sales_auc") - F.col("best_auc")),
@@ -286,6 +292,56 @@ SELECT {', '.join(VOLUME_COLUMNS)} FROM v WHERE diff_best < diff_ly ORDER BY dif
 """
 
 
+SERIES_COLUMNS = ["item_id", "week_end", "epoch_week", "sales", "ly", "additive", "best_method", "best",
+                  "sales_label", "ly_label", "additive_label", "best_label"]
+
+
+def _volume_label(text: str, total: Column) -> Column:
+    return F.concat(F.lit(f"{text} Vol: "), F.format_number(F.coalesce(total, F.lit(0.0)), 0))
+
+
+def item_series(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 23) -> DataFrame:
+    """The table behind the per-item comparison charts.
+
+    For a repeatable sample of ``n`` items with forecasts (ordered by a seeded
+    hash of the id, so any partitioning picks the same set), every forecast
+    week's sales, last year's sales, the additive forecast and the tree
+    predictor whose total over the forecast weeks is closest to the item's
+    sales total (ties in the volume order), with the totals as
+    thousands-separated chart labels (missing values count as 0).
+    """
+    e = _evaluation(spark, data_dir)
+    picked = e.select("item_id").distinct().orderBy(F.xxhash64(F.lit(seed), "item_id"), "item_id").limit(n)
+    # The sample holds n rows, so broadcasting it is bounded whatever the data size.
+    rows = e.join(F.broadcast(picked), "item_id", "left_semi")
+    totals = _volumes(_item_errors(rows)).select("item_id", "best_method", "sales_auc", "ly_auc",
+                                                  "additive_auc", "best_auc")
+    best = F.lit(None).cast("double")
+    for p in reversed(VOLUME_ORDER):
+        best = F.when(F.col("best_method") == p, F.col(p)).otherwise(best)
+    return rows.join(totals, "item_id").select(
+        "item_id", "week_end", "epoch_week", "sales", "ly", "additive", "best_method", best.alias("best"),
+        _volume_label("Sales", F.col("sales_auc")).alias("sales_label"),
+        _volume_label("LY Sales", F.col("ly_auc")).alias("ly_label"),
+        _volume_label("Additive Sales", F.col("additive_auc")).alias("additive_label"),
+        _volume_label("Best Tree", F.col("best_auc")).alias("best_label"),
+    )
+
+
+# The series of a given item list ({items}: quoted ids); the sample itself is a
+# seeded hash order, which the statement takes as given.
+SERIES_OF_ITEMS_SQL = f"""WITH {SQL_VOLUME_CTE}
+SELECT e.item_id, e.week_end, e.epoch_week, e.sales, e.ly, e.additive, v.best_method,
+       CASE v.best_method {" ".join(f"WHEN '{p}' THEN e.{p}" for p in VOLUME_ORDER)} END AS best,
+       'Sales Vol: ' || format('{{:,.0f}}', coalesce(v.sales_auc, 0)) AS sales_label,
+       'LY Sales Vol: ' || format('{{:,.0f}}', coalesce(v.ly_auc, 0)) AS ly_label,
+       'Additive Sales Vol: ' || format('{{:,.0f}}', coalesce(ie.sum_additive, 0)) AS additive_label,
+       'Best Tree Vol: ' || format('{{:,.0f}}', coalesce(v.best_auc, 0)) AS best_label
+FROM e JOIN v USING (item_id) JOIN ie USING (item_id)
+WHERE e.item_id IN ({{items}})
+"""
+
+
 def sum_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals of actual sales, last year's sales and the averaged forecast."""
     return _evaluation(spark, data_dir).groupBy("week_end").agg(

@@ -432,3 +432,12 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_ROUNDTRIP_SQL = WEEKLY_SALES_SQL
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense panel written as a typed Parquet snapshot and read back: the hand-over
+    between the preprocessing and the model jobs, with every column type kept."""
+    return sinks.write_parquet(common.panel(spark, data_dir), new_output_dir(spark, "panel_snapshot"))
+
+
+PARQUET_ROUNDTRIP_SQL = DENSE_PANEL_SQL
