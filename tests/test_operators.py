@@ -140,7 +140,7 @@ def test_knn_fill_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "key string, f1 double, f2 double, f3 double").repartition(5)
     want = _brute_knn(pd.DataFrame(rows, columns=["key", "f1", "f2", "f3"]), ["f1", "f2", "f3"], 5)
     want = want.sort_values("key").reset_index(drop=True)
-    for blocks in [{"max_queries": 4}, {"max_queries": 3, "max_refs": 7}, {}]:
+    for blocks in [{"max_queries": 4}, {"max_queries": 3, "max_neighbours": 7}, {}]:
         got = knn_fill(df, "key", ["f1", "f2", "f3"], k=5, **blocks).toPandas()
         got = got.sort_values("key").reset_index(drop=True)
         for c in ["f1", "f2", "f3"]:
