@@ -28,13 +28,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import week_start_of_epoch
 from weekcast.operators import features as ft
+from weekcast.operators.scaling import standardized
 from weekcast.operators.weekly import attach
 
 KMEANS_BINS = ["lag_1", "lag_4", "lag_13", "lag_52", "roll_mean_4", "roll_mean_13", "roll_mean_52"]
@@ -193,12 +194,18 @@ def month_vectors(features: DataFrame, train_end_col: str = "train_end") -> Data
     return wide.select("item_id", *[F.col(f"`{c}`").cast("double").alias(f"m{i}") for i, c in enumerate(cols)])
 
 
+TREND_COLUMNS = [f"mean_{c}" for c in TREND_RAW]
+
+
+def trend_inputs(items: DataFrame) -> DataFrame:
+    """Per item trend inputs, mean-imputed and standardised: ``item_id`` and :data:`TREND_COLUMNS`."""
+    return standardized(items.select("item_id", *TREND_COLUMNS), TREND_COLUMNS, impute=True)
+
+
 def trend_labels(items: DataFrame, out: str, k: int = 5, seeds: int = 10) -> DataFrame:
-    cols = [f"mean_{c}" for c in TREND_RAW]
-    imputed = Imputer(strategy="mean", inputCols=cols, outputCols=[f"_i_{c}" for c in cols]).fit(items).transform(items)
-    vec = VectorAssembler(inputCols=[f"_i_{c}" for c in cols], outputCol="_raw").transform(imputed.na.fill(0.0))
-    scaled = StandardScaler(withMean=True, withStd=True, inputCol="_raw", outputCol="features").fit(vec).transform(vec)
-    pts = scaled.select("item_id", "features").cache()
+    # One small row per item; checkpointed so the k-means iterations do not re-plan the statistics.
+    scaled = trend_inputs(items).checkpoint()
+    pts = _assemble(scaled, TREND_COLUMNS).select("item_id", "features").cache()
     pts.count()
     model = best_kmeans(pts, k, seeds)
     return _renumber(model.transform(pts).select("item_id", "prediction"), model.clusterCenters(), out)
@@ -211,7 +218,8 @@ def volume_labels(items: DataFrame, out: str = "cluster_volume_fs", q: int = 5)
 def all_cluster_labels(features: DataFrame, train_end_col: str = "train_end", k: int = 5,
                        seeds: int = 10) -> DataFrame:
     """Six cluster labels per item: k-means, Gaussian mixture, Ward, seasonal, trend, volume."""
-    items = item_inputs(features, train_end_col).cache()
+    # One row per item, checkpointed: six clusterings plan on it.
+    items = item_inputs(features, train_end_col).checkpoint()
     km = kmeans_labels(items, [f"bin_{c}" for c in KMEANS_BINS], "cluster_kmeans_fs", k, seeds)
     gm = gaussian_labels(items, [f"bin_{c}" for c in GAUSSIAN_BINS], "cluster_gaussian_f", k)
     hac_items = items.select("item_id", *[f"bin_{c}" for c in HAC_BINS], "mean_epoch_week_sin", "mean_epoch_week_cos")

@@ -144,9 +144,10 @@ def with_bounds(panel: DataFrame, bounds: DataFrame) -> DataFrame:
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add every column of a one-row frame (bounds, quantile edges, a mode) to each row.
 
-    Each column becomes a scalar subquery.  Spark runs the one-row plan once
-    (scalar subqueries over the same plan are merged into one aggregate) and
-    hands the value to every task as a constant, so no join is planned and
-    nothing scales with the rows of ``df``.
+    The row becomes one scalar subquery of a struct.  Spark runs the one-row
+    plan once and hands the value to every task as a constant, so no join is
+    planned and nothing scales with the rows of ``df``; the plan is analysed
+    once, however many columns are read from it.
     """
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])

@@ -21,6 +21,7 @@ from weekcast.operators.forecasts import (
     merge_runs,
     wide_forecasts,
 )
+from weekcast.operators.weekly import attach
 from weekcast.plans import common
 from weekcast.plans.common import SQL_PANEL_CTE
 from weekcast.session import new_output_dir
@@ -342,6 +343,22 @@ WHERE e.item_id IN ({{items}})
 """
 
 
+def valid_items(spark: SparkSession, data_dir: str, min_weeks: int = 25) -> DataFrame:
+    """Items with at least ``min_weeks`` known actual sales values between the first
+    prediction week and the last panel week, among the weeks that have forecasts; the
+    items the volume charts and comparisons consider."""
+    e = _evaluation(spark, data_dir)
+    b = common.bounds_of(common.panel(spark, data_dir)).select("test_start", "hi")
+    rows = attach(e, b).where(F.col("epoch_week").between(F.col("test_start"), F.col("hi")))
+    return rows.groupBy("item_id").agg(F.count("sales").alias("weeks")).where(F.col("weeks") >= min_weeks)
+
+
+VALID_ITEMS_SQL = f"""WITH {SQL_EVAL_CTE}
+SELECT item_id, count(sales) AS weeks FROM e, b WHERE epoch_week BETWEEN train_end + 1 AND hi
+GROUP BY item_id HAVING count(sales) >= 25
+"""
+
+
 def sum_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals of actual sales, last year's sales and the averaged forecast."""
     return _evaluation(spark, data_dir).groupBy("week_end").agg(

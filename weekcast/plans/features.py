@@ -326,6 +326,59 @@ FROM f, b WHERE epoch_week <= train_end GROUP BY item_id
 """
 
 
+def _trend_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item means of the trailing means and stds (4, 13, 52 weeks) over the training weeks."""
+    from weekcast.models.clustering import TREND_RAW
+
+    feats = ft.add_rolling(_panel(spark, data_dir), ["mean", "std"])
+    train = _train_rows(feats).where(F.col("epoch_week") <= F.col("train_end"))
+    return train.groupBy("item_id").agg(*[F.avg(c).alias(f"mean_{c}") for c in TREND_RAW])
+
+
+def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend-clustering inputs of every item with a missing mean replaced by the
+    mean of that column over all items."""
+    from weekcast.models.clustering import TREND_COLUMNS
+    from weekcast.operators.scaling import mean_imputed
+
+    return mean_imputed(_trend_means(spark, data_dir), TREND_COLUMNS)
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean-imputed trend-clustering inputs centred and scaled to unit sample
+    standard deviation per column (a column without spread becomes 0): the points
+    the trend clustering groups."""
+    from weekcast.models.clustering import trend_inputs
+
+    return trend_inputs(_trend_means(spark, data_dir))
+
+
+_TREND = ["roll_mean_4", "roll_mean_13", "roll_mean_52", "roll_std_4", "roll_std_13", "roll_std_52"]
+
+SQL_TREND_CTE = f"""{SQL_PANEL_CTE},
+r AS (
+    SELECT item_id, epoch_week,
+           {", ".join(f"{'avg' if c.startswith('roll_mean') else 'stddev_samp'}(sales) OVER (PARTITION BY item_id "
+                      f"ORDER BY epoch_week ROWS BETWEEN {c.rsplit('_', 1)[1]} PRECEDING AND 1 PRECEDING) AS {c}"
+                      for c in _TREND)}
+    FROM panel
+),
+m AS (SELECT item_id, {", ".join(f"avg({c}) AS mean_{c}" for c in _TREND)} FROM r, b
+      WHERE epoch_week <= train_end GROUP BY item_id),
+i AS (SELECT item_id, {", ".join(f"coalesce(mean_{c}, avg(mean_{c}) OVER ()) AS mean_{c}" for c in _TREND)} FROM m)"""
+
+MEAN_IMPUTE_SQL = f"""WITH {SQL_TREND_CTE}
+SELECT * FROM i
+"""
+
+STANDARDIZE_SQL = f"""WITH {SQL_TREND_CTE}
+SELECT item_id, {", ".join(
+    f"CASE WHEN coalesce(stddev_samp(mean_{c}) OVER (), 0) = 0 THEN 0.0 "
+    f"ELSE (mean_{c} - avg(mean_{c}) OVER ()) / stddev_samp(mean_{c}) OVER () END AS mean_{c}" for c in _TREND)}
+FROM i
+"""
+
+
 def month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item x month training sales in long form; the month is that of the week's
     Thursday start.  The panel is dense, so every item has every month of the span."""

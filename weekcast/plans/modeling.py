@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +52,8 @@ class Context:
     @property
     def items(self) -> DataFrame:
         if self._items is None:
-            self._items = cl.item_inputs(self.features, TRAIN_END).persist(StorageLevel.MEMORY_AND_DISK)
+            # One row per item, checkpointed: the clusterings plan on it many times.
+            self._items = cl.item_inputs(self.features, TRAIN_END).checkpoint()
         return self._items
 
     def labels(self) -> DataFrame:

@@ -38,21 +38,28 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without one (a laptop or a test) gets a fresh local folder; on a cluster a
-    machine-local folder would be lost with its executor, so a missing
-    setting is an error there.
+    without one (a laptop or a test) gets a fresh local folder, made once per
+    application; on a cluster a machine-local folder would be lost with its
+    executor, so a missing setting is an error there.  The setting is static,
+    so the local folder is registered with the context, not the conf.
     """
+    sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        path = _LOCAL_DIRS.get(sc.applicationId)
+    if not path:
+        if not sc.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor shares")
-        path = tempfile.mkdtemp(prefix="weekcast-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+        path = _LOCAL_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="weekcast-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
