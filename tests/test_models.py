@@ -110,3 +110,20 @@ def test_additive_forecast_job_rows(spark, small):
     weeks = panel.hi - panel.test_start + 1
     assert fc.count() == n_items * weeks
     assert dict(fc.dtypes)["yhat"] == "bigint"
+
+
+def test_recursive_forecast_does_not_depend_on_lineage_cuts(spark):
+    from weekcast.models.forecast import recursive_forecast
+
+    ctx = modeling.Context(spark, data_dir("sf0.001"))
+    feats = ctx.with_clusters().checkpoint()
+    models = tr.train_all(ctx.training_rows())
+    end = ctx.test_start + 4
+
+    def run(every):
+        fc = recursive_forecast(feats, models, ctx.test_start, end, checkpoint_every=every).toPandas()
+        return fc.sort_values(["item_id", "epoch_week"]).reset_index(drop=True)
+
+    cut_each_week, cut_once = run(1), run(5)
+    assert len(cut_each_week) == 5 * feats.select("item_id").distinct().count()
+    pd.testing.assert_frame_equal(cut_each_week, cut_once)
