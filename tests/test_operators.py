@@ -201,3 +201,41 @@ def test_forecast_runs_latest_wins_in_any_order(spark):
     assert [r for r in ab if r[0] == "X"][0][3] == 2.0
     only_a = latest_per_key(da, ["item_id", "week_end", "predictor"]).collect()
     assert only_a[0]["value"] == 5.0
+
+
+def test_attach_adds_one_row_to_every_row_without_a_join(spark):
+    from weekcast.operators.weekly import attach
+
+    df = spark.range(50).withColumn("g", F.col("id") % 3)
+    one = df.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.first(F.lit("x")).alias("tag"))
+    out = attach(df, one)
+    rows = out.collect()
+    assert len(rows) == 50 and {(r["lo"], r["hi"], r["tag"]) for r in rows} == {(0, 49, "x")}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_imputation_and_standardisation_match_pandas(spark):
+    from weekcast.operators.scaling import mean_imputed, standardized
+
+    # Made-up item table: a column with nulls, a constant column and an all-null column.
+    pdf = pd.DataFrame({"k": list("abcdef"), "x": [1.0, None, 4.0, 2.5, None, 7.0],
+                        "c": [3.0] * 6, "n": [None] * 6})
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "k string, x double, c double, n double")
+    cols = ["x", "c", "n"]
+    imputed = mean_imputed(df, cols).toPandas().sort_values("k").reset_index(drop=True)
+    want = pdf.fillna({"x": pdf["x"].mean(), "c": pdf["c"].mean()})
+    assert np.allclose(imputed["x"], want["x"]) and imputed["n"].isna().all()
+
+    got = standardized(df, cols, impute=True).toPandas().sort_values("k").reset_index(drop=True)
+    filled = want["x"]
+    assert np.allclose(got["x"], (filled - filled.mean()) / filled.std(ddof=1))
+    assert (got["c"] == 0.0).all() and (got["n"] == 0.0).all()
+
+    raw = standardized(df, ["x"]).toPandas().sort_values("k").reset_index(drop=True)
+    x = pdf["x"]
+    expect = (x - x.mean()) / x.std(ddof=1)
+    assert np.allclose(raw["x"].astype(float), expect, equal_nan=True)
+
+    single = standardized(df.limit(1), ["x"]).collect()[0]
+    assert single["x"] == 0.0
