@@ -239,3 +239,15 @@ def test_imputation_and_standardisation_match_pandas(spark):
 
     single = standardized(df.limit(1), ["x"]).collect()[0]
     assert single["x"] == 0.0
+
+
+def test_exact_date_holiday_flag_rules(spark):
+    from weekcast.functions.calendar import exact_date_holiday_flag
+
+    cases = {dt.date(2023, 1, 1): 2, dt.date(2022, 12, 25): 3, dt.date(2023, 11, 23): 3, dt.date(2023, 11, 24): 3,
+             dt.date(2023, 11, 27): 3, dt.date(2023, 12, 21): 3, dt.date(2023, 12, 22): 0, dt.date(2023, 9, 1): 1,
+             dt.date(2023, 10, 31): 2, dt.date(2023, 5, 29): 0, dt.date(2023, 7, 4): 1, dt.date(2023, 3, 15): 0,
+             dt.date(2024, 12, 25): 3, dt.date(2024, 11, 28): 3, dt.date(2024, 11, 21): 0}
+    df = spark.createDataFrame([(d,) for d in cases], "d date")
+    got = dict(df.select("d", exact_date_holiday_flag("d").alias("f")).collect())
+    assert got == cases

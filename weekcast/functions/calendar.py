@@ -98,3 +98,37 @@ def holiday_flag(day) -> Column:
         .otherwise(0)
         .cast("int")
     )
+
+
+# Fixed-date holidays of the date-exact calendar, in override order: (name, month, day, impact).
+# Memorial Day is listed with day -1 ("last"), which no calendar date equals.
+EXACT_DATE_HOLIDAYS = [
+    ("New Year", 1, 1, 2),
+    ("Memorial Day", 5, -1, 1),
+    ("Independence Day", 7, 4, 1),
+    ("Labor Day", 9, 1, 1),
+    ("Halloween", 10, 31, 2),
+    ("Christmas", 12, 25, 3),
+]
+# Days after Thanksgiving of the dates that follow it, all with impact 3: Thanksgiving itself,
+# Black Friday, Cyber Monday and the four peak shopping weeks.
+THANKSGIVING_FAMILY_OFFSETS = [0, 1, 4, 7, 14, 21, 28]
+
+
+def exact_date_holiday_flag(day) -> Column:
+    """Holiday impact 0..3 of a date that equals a calendar date exactly.
+
+    The fixed-date holidays come first and the Thanksgiving family of the
+    date's year after them; a later entry overrides an earlier one on the
+    same date.  Dates that are no holiday get 0.  On Sunday-ending weeks only
+    the fixed dates that fall on a Sunday can match.
+    """
+    d = _col(day)
+    flag = F.lit(0)
+    for _, month, dom, impact in EXACT_DATE_HOLIDAYS:
+        flag = F.when((F.month(d) == month) & (F.dayofmonth(d) == dom), F.lit(impact)).otherwise(flag)
+    tg = thanksgiving(F.year(d))
+    family = F.lit(False)
+    for offset in THANKSGIVING_FAMILY_OFFSETS:
+        family = family | (d == F.date_add(tg, offset))
+    return F.when(family, F.lit(3)).otherwise(flag).cast("int")

@@ -273,6 +273,41 @@ FROM wk LEFT JOIN s ON s.y = year(week_end) AND s.w = weekofyear(week_end)
 """
 
 
+def holiday_flag_dynamic(spark: SparkSession, data_dir: str, threshold: float = 1.5,
+                         lookback: int = 2) -> DataFrame:
+    """Date-exact holiday flag of each panel week: fixed-date holidays and the
+    Thanksgiving family of the week's year matched on the week's end date, then
+    raised to 2 on weeks whose median sales spike against the same ISO week of up
+    to ``lookback`` earlier years."""
+    from weekcast.functions.calendar import exact_date_holiday_flag
+
+    panel = _panel(spark, data_dir)
+    spikes = ft.promo_spike_weeks(panel, threshold, lookback)
+    weeks = _panel_weeks(spark, data_dir, panel).withColumn("holiday_flag", exact_date_holiday_flag("week_end"))
+    return ft.apply_promo_spike(weeks, spikes).select("week_end", "epoch_week", "holiday_flag")
+
+
+_TG_SQL = "(make_date(year(week_end), 11, 1) + CAST((4 - dayofweek(make_date(year(week_end), 11, 1)) + 7) % 7 + 21 AS INTEGER))"
+
+HOLIDAY_FLAG_DYNAMIC_SQL = f"""WITH {SQL_PANEL_CTE},
+m AS (SELECT year(week_end) AS y, weekofyear(week_end) AS w, quantile_cont(sales, 0.5) AS m FROM panel GROUP BY 1, 2),
+s AS (SELECT c.y, c.w FROM m c JOIN m p ON p.w = c.w AND p.y BETWEEN c.y - 2 AND c.y - 1
+      GROUP BY c.y, c.w, c.m HAVING c.m > 1.5 * quantile_cont(p.m, 0.5)),
+wk AS (SELECT DISTINCT week_end, epoch_week FROM panel),
+f AS (SELECT week_end, epoch_week,
+             CASE WHEN week_end IN ({", ".join(f"{_TG_SQL} + {k}" for k in (0, 1, 4, 7, 14, 21, 28))}) THEN 3
+                  WHEN month(week_end) = 12 AND day(week_end) = 25 THEN 3
+                  WHEN month(week_end) = 10 AND day(week_end) = 31 THEN 2
+                  WHEN month(week_end) = 9 AND day(week_end) = 1 THEN 1
+                  WHEN month(week_end) = 7 AND day(week_end) = 4 THEN 1
+                  WHEN month(week_end) = 1 AND day(week_end) = 1 THEN 2
+                  ELSE 0 END AS f
+      FROM wk)
+SELECT week_end, epoch_week, CAST(CASE WHEN s.y IS NOT NULL AND f < 2 THEN 2 ELSE f END AS INTEGER) AS holiday_flag
+FROM f LEFT JOIN s ON s.y = year(week_end) AND s.w = weekofyear(week_end)
+"""
+
+
 def retail_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per panel year: Thanksgiving, Black Friday, Cyber Monday and the peak-season
     window from a week after Thanksgiving to 18 December, with its length in days."""
