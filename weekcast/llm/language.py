@@ -164,10 +164,9 @@ def identify(docs: DataFrame, coder: Coder) -> DataFrame:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` written in one of the languages that its labels name; the rest has no letters."""
-    coder = fit(docs.where(~held_out()))
+    coder, at = fit(docs.where(~held_out())), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = docs.columns.index("text")
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([batch.column(at)], ["text"])
             names = [decode(coder, part.column("text"))[0] for part in text_slices(texts)]
