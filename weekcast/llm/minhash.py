@@ -132,8 +132,8 @@ def _link(table: pa.Table) -> pa.Table:
 
 def _confirm(blocks: DataFrame, sets: DataFrame) -> DataFrame:
     """Links within each block of ``blocks`` (hub, left, right, doc)."""
-    return (blocks.join(sets, "doc").groupBy("hub", "left", "right")
-            .applyInArrow(lambda table: _link(table), "a long, b long"))
+    return (blocks.join(sets.hint("merge"), "doc").groupBy("hub", "left", "right")
+            .applyInArrow(_link, "a long, b long"))
 
 
 def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -53,9 +53,12 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def only_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose doc_id is in the one-column ``ids``; a null doc_id matches a null."""
+    """The rows of ``df`` whose doc_id is in the one-column ``ids``; a null doc_id matches a null.
+
+    The ids grow with the corpus, so they are merged, never broadcast.
+    """
     key = unused_name(df, "wanted_id")
-    wanted = ids.toDF(key)
+    wanted = ids.toDF(key).hint("merge")
     return df.join(wanted, df["doc_id"].eqNullSafe(wanted[key]), "left_semi")
 
 
