@@ -32,13 +32,15 @@ from weekcast.llm.rows import documents, text_slices
 PERIOD = 31
 #: Every difference modulo 31 is the difference of two of these.
 COVER = (1, 5, 11, 24, 25, 27)
-_ROWS = "key long, doc_id long, first int, last int, settled boolean"
+#: A span holds the first and the last start of consecutive runs in the high and low
+#: half of one number, which keeps the many shuffled rows short; settled ones are inverted.
+_ROWS = "key long, doc_id long, span long"
 
 
 def _rows(key, doc, first, last, settled: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(doc), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
-         pa.array(np.full(len(key), settled))], ["key", "doc_id", "first", "last", "settled"])
+    span = (first.astype(np.int64) << 32) | last
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(~span if settled else span)],
+                                      ["key", "doc_id", "span"])
 
 
 def _settle(key: np.ndarray, doc: np.ndarray, at: np.ndarray, later_only: bool) -> Iterator[pa.RecordBatch]:
@@ -98,8 +100,8 @@ def _around_anchors(part: pa.RecordBatch, starts: np.ndarray, at: np.ndarray) ->
     """Windows that hold one of the row's anchors at most PERIOD - 1 words after their start."""
     spans = part.column("spans")
     owner = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()) if len(spans) else 0)
-    flat = spans.flatten()
-    first, last = (flat.field(i).to_numpy() for i in (0, 1))
+    flat = spans.flatten().to_numpy()
+    first, last = flat >> 32, flat & 0xFFFFFFFF
     n = np.diff(starts)
     low, high = np.maximum(first - PERIOD + 1, 0), np.minimum(last + 1, n[owner])
     some = low < high
@@ -110,24 +112,24 @@ def _around_anchors(part: pa.RecordBatch, starts: np.ndarray, at: np.ndarray) ->
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return rows.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_list(F.greatest("span", F.bitwise_not("span"))).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame, size: int = 50) -> DataFrame:
     """Per document, the ranges of starts of ``size``-word windows that an earlier document has.
 
-    Returns of_doc and spans, an array of (first, last).
+    Returns of_doc and spans, an array of packed (first, last).
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     same = Window.partitionBy("key")
     anchors = _runs(texts, size - PERIOD + 1, _at_cover, later_only=False)
     shared = anchors.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
-    near = _spans(shared.where("settled OR low < high"))
+    near = _spans(shared.where("span < 0 OR low < high"))
     # A left join, like the one that cuts the texts, so that both read one shuffle of them.
     around = texts.join(near, texts["doc_id"] == near["of_doc"], "left").select(
-        "doc_id", "text", F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>")).alias("spans"))
+        "doc_id", "text", F.coalesce("spans", F.array().cast("array<long>")).alias("spans"))
     candidates = _runs(around, size, _around_anchors, later_only=True)
-    return _spans(candidates.withColumn("low", F.min("doc_id").over(same)).where("settled OR doc_id > low"))
+    return _spans(candidates.withColumn("low", F.min("doc_id").over(same)).where("span < 0 OR doc_id > low"))
 
 
 def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -143,9 +145,10 @@ def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
                     if spans:
                         edges = np.zeros(len(own) + 1, np.int64)
                         for span in spans:
-                            if span["first"] < len(own):
-                                edges[span["first"]] += 1
-                                edges[min(span["last"] + size, len(own))] -= 1
+                            first, last = span >> 32, span & 0xFFFFFFFF
+                            if first < len(own):
+                                edges[first] += 1
+                                edges[min(last + size, len(own))] -= 1
                         own = [own[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                     removed.append(total[-1] - len(own))
                     kept.append(b" ".join(own))
