@@ -33,7 +33,7 @@ from weekcast.llm.rows import documents, stored, text_slices
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
-MEMO_WORDS = 800_000
+MEMO_WORDS = 600_000
 _COMBINING = re.compile(rb"[\xcc\xcd]")
 
 

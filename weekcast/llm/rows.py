@@ -62,7 +62,7 @@ def only_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
     return df.join(wanted, df["doc_id"].eqNullSafe(wanted[key]), "left_semi")
 
 
-def text_slices(batch: pa.RecordBatch, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, max_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``max_bytes`` of text each (one row at least)."""
     sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
