@@ -125,8 +125,8 @@ def score(docs: DataFrame, models: Models) -> DataFrame:
 
 
 def with_target(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(text, in_target) of every document: whether its doc_id is in the one-column ``wanted``."""
-    ids = wanted.toDF("wanted_id").distinct()
+    """(text, in_target) of every document: whether its doc_id is in the one-column ``wanted``, which grows with it."""
+    ids = wanted.toDF("wanted_id").distinct().hint("merge")
     return docs.join(ids, docs["doc_id"] == ids["wanted_id"], "left").select(
         docs["text"], F.col("wanted_id").isNotNull().alias("in_target"))
 
