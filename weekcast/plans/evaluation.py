@@ -406,8 +406,8 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE and R^2 of every predictor (and of ly as a naive forecast) against
     actual sales, over the forecast weeks where the predictor has a value; written.
 
-    R^2 uses the mean of sales over the same rows, computed in a first
-    aggregation and joined back (one row per predictor).
+    A predictor without any value has 0 rows and no metrics; R^2 is null where
+    sales don't vary.
     """
     panel = ft.add_last_year(common.panel(spark, data_dir)).select("item_id", "week_end", "sales", "ly")
     cur = _current(spark, data_dir)
@@ -416,40 +416,36 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     ly_rows = panel.join(cur.select("item_id", "week_end").distinct(), ["item_id", "week_end"], "left_semi")
     long = scored.select("predictor", "f", "sales").unionByName(
         ly_rows.select(F.lit("ly").alias("predictor"), F.col("ly").alias("f"), "sales"))
-    long = long.where(F.col("f").isNotNull())
-    means = long.groupBy("predictor").agg(F.avg("sales").alias("_mean"))
     err = F.col("f") - F.col("sales")
-    m = long.join(means, "predictor").groupBy("predictor").agg(
-        F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
-        F.sum(err * err).alias("_sse"), F.sum(F.pow(F.col("sales") - F.col("_mean"), 2)).alias("_sst"),
-        F.count(F.lit(1)).alias("rows"))
-    out = m.select("predictor", "mae", "mse", F.sqrt("mse").alias("rmse"),
-                   (1 - F.col("_sse") / F.col("_sst")).alias("r2"), F.col("rows").cast("bigint"))
+    spread = F.var_pop(F.when(F.col("f").isNotNull(), F.col("sales"))) * F.count("f")
+    out = long.groupBy("predictor").agg(
+        F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        (1 - F.try_divide(F.sum(err * err), spread)).alias("r2"), F.count("f").alias("rows"))
     return sinks.write_parquet(out, new_output_dir(spark, "forecast_metrics"))
 
 
 FORECAST_METRICS_SQL = f"""WITH {SQL_EVAL_CTE},
 sc AS (SELECT fc.predictor, fc.value AS f, p.sales FROM fc JOIN panel p ON p.item_id = fc.item_id AND p.week_end = fc.week_end
        UNION ALL SELECT 'ly', ly, sales FROM e),
-nn AS (SELECT * FROM sc WHERE f IS NOT NULL),
-mn AS (SELECT predictor, avg(sales) AS mean_sales FROM nn GROUP BY predictor)
+mn AS (SELECT predictor, avg(sales) FILTER (WHERE f IS NOT NULL) AS mean_sales FROM sc GROUP BY predictor)
 SELECT predictor, avg(abs(f - sales)) AS mae, avg((f - sales) ^ 2) AS mse, sqrt(avg((f - sales) ^ 2)) AS rmse,
-       1 - sum((f - sales) ^ 2) / sum((sales - mean_sales) ^ 2) AS r2, count(*) AS rows
-FROM nn JOIN mn USING (predictor) GROUP BY predictor
+       1 - sum((f - sales) ^ 2) / nullif(sum((sales - mean_sales) ^ 2) FILTER (WHERE f IS NOT NULL), 0) AS r2,
+       count(f) AS rows
+FROM sc JOIN mn USING (predictor) GROUP BY predictor
 """
 
 
-def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_forecasts(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
     """Merge all forecast runs into the current forecast table, keyed by
     (item_id, week_end, predictor); a later run replaces an earlier one.
 
-    The submissions are merged into an (initially empty) current table and
-    the result is written; merging again with newer runs uses the same
-    :func:`merge_runs`, whose result does not depend on arrival order.
+    ``current`` is the folder of the table so far, if there is one.  The merged
+    table is written to a new folder, which takes its place, so readers of the old
+    one are not disturbed.
     """
     incoming = _current(spark, data_dir)
-    empty = incoming.limit(0)
-    merged = merge_runs(empty, incoming)
+    known = spark.read.schema(incoming.schema).parquet(current) if current else incoming.limit(0)
+    merged = merge_runs(known, incoming)
     return sinks.write_parquet(merged, new_output_dir(spark, "current_forecasts"))
 
 

@@ -1,24 +1,16 @@
 """Weekly item totals kept current while sale lines arrive.
 
-Sale lines stream in (in ``loaded_at`` order); a line may belong to a week
-long past (late delivery) and a whole batch may be delivered again.
-
-* **Exactly-once lines.**  A re-delivered line repeats the whole row, so it
-  has the same ``row_id`` *and* the same ``loaded_at``.  Lines are
-  de-duplicated on ``row_id`` within a watermark on ``loaded_at``; a copy that
-  arrives after the watermark passed its ``loaded_at`` is dropped as late,
-  which is also right.  The de-duplication state therefore stays bounded
-  by the re-delivery window instead of growing with every line ever seen.
-* **Late lines.**  Totals are a streaming aggregation by (item_id,
-  epoch_week) in update mode, so a line for an old week simply updates that
-  week's total.  Its state is one row per item-week, the size of the output.
-* **Upsert sink.**  Each micro-batch carries the full current total of every
-  item-week it touched.  ``foreachBatch`` rewrites only the touched week
-  partitions of the totals table (dynamic partition overwrite), replacing
-  the touched keys and keeping the others.  Replaying a batch after a failure
-  writes the same totals again, so the sink is idempotent.
-* **Restarts.**  Offsets and operator state live in the checkpoint folder; a
-  restarted query resumes after the last committed batch.
+Lines may arrive in any order: a file may bring lines loaded weeks ago, and a whole
+batch may be delivered again.  Every line counts once.
+
+* **Accepted lines.**  A re-delivered line repeats the whole row, its ``loaded_at``
+  included.  Accepted lines are kept by load date, so a new micro-batch is compared
+  only with earlier lines of its own load dates, however long the history is.
+* **Totals.**  Each micro-batch writes the sums of its new lines under its own batch
+  number; reading adds them up.  No stored partition is read and overwritten at once.
+* **Failures and restarts.**  A replayed batch has the same number and replaces only
+  what it wrote itself.  Offsets live in the checkpoint folder, which belongs to the
+  table: a restarted query resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -34,7 +26,7 @@ from weekcast.functions.choice import normalized_code
 from weekcast.sources import fs
 from weekcast.sources.tables import DAILY_SALES
 
-KEY = ["item_id", "epoch_week"]
+LINE = ["row_id", "sale_date", "item_id", "units"]
 
 
 def sale_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,62 +38,53 @@ def sale_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     reader = spark.readStream.schema(DAILY_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(source):
+    if fs.is_file(spark, source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)
 
 
-def running_weekly_totals(lines: DataFrame, redelivery_window: str = "7 days") -> DataFrame:
-    """Streaming weekly totals of sellable lines, each line counted once."""
-    clean = lines.where(F.col("units") >= 1).select(
-        "row_id", normalized_code("item_code").alias("item_id"),
-        epoch_week_of("sale_date").alias("epoch_week"), "units",
-        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-    )
-    once = clean.withWatermark("loaded_at", redelivery_window).dropDuplicatesWithinWatermark(["row_id"])
-    return once.groupBy(*KEY).agg(F.sum("units").alias("sales"))
-
-
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The totals table as ``item_id, week_end, epoch_week, sales``."""
-    t = spark.read.parquet(table_dir)
-    return t.select("item_id", week_end_of_epoch(F.col("epoch_week").cast("bigint")).alias("week_end"),
-                    F.col("epoch_week").cast("bigint").alias("epoch_week"), "sales")
+    """The current totals as ``item_id, week_end, epoch_week, sales``."""
+    sums = spark.read.schema("item_id string, epoch_week bigint, sales double").parquet(
+        os.path.join(table_dir, "sums", "batch=*"))
+    return sums.groupBy("item_id", "epoch_week").agg(F.sum("sales").alias("sales")).select(
+        "item_id", week_end_of_epoch(F.col("epoch_week")).alias("week_end"), "epoch_week", "sales")
 
 
-def upsert_batch(table_dir: str):
-    """``foreachBatch`` function that upserts a batch of current totals by (item_id, epoch_week)."""
+def add_batch(table_dir: str):
+    """``foreachBatch`` function that accepts the new lines of a batch and writes their weekly sums."""
+    lines_dir = os.path.join(table_dir, "lines")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select("item_id", F.col("epoch_week").cast("bigint"), "sales").checkpoint()
-        if updates.isEmpty():
-            return
-        merged = updates
-        if any(n.startswith("epoch_week=") for n in fs.list_names(spark, table_dir)):
-            weeks = updates.select("epoch_week").distinct()
-            current = spark.read.parquet(table_dir).withColumn("epoch_week", F.col("epoch_week").cast("bigint"))
-            touched = current.join(F.broadcast(weeks), "epoch_week", "left_semi")
-            kept = touched.join(updates.select(*KEY), KEY, "left_anti")
-            merged = kept.select("item_id", "epoch_week", "sales").unionByName(updates).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch_week").parquet(table_dir))
+        new = batch.where(F.col("units") >= 1).select(
+            "row_id", "sale_date", normalized_code("item_code").alias("item_id"), "units",
+            F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date")).alias("load_date")).distinct()
+        earlier = [n for n in fs.list_names(spark, lines_dir) if n.startswith("batch=") and int(n[6:]) < batch_id]
+        if earlier:
+            accepted = spark.read.option("basePath", lines_dir).parquet(*[os.path.join(lines_dir, n) for n in earlier])
+            new = new.join(accepted.select(*LINE, "load_date"), [*LINE, "load_date"], "left_anti")
+        own = os.path.join(lines_dir, f"batch={batch_id}")
+        kinds = new.schema
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load_date").parquet(own))
+        sums = spark.read.schema(kinds).parquet(own).groupBy(
+            "item_id", epoch_week_of("sale_date").cast("bigint").alias("epoch_week")).agg(F.sum("units").alias("sales"))
+        (sums.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(os.path.join(table_dir, "sums", f"batch={batch_id}")))
 
     return run
 
 
 def start_weekly_totals(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int | None = None, redelivery_window: str = "7 days",
-                        available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``table_dir`` current from the lines under ``source``.
 
     With ``available_now`` the query processes what is there and stops;
     otherwise it keeps running.  Restarting with the same ``checkpoint_dir``
     resumes without counting a line twice.
     """
-    totals = running_weekly_totals(sale_line_stream(spark, source, max_files_per_trigger), redelivery_window)
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert_batch(table_dir))
+    writer = (sale_line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(add_batch(table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
