@@ -20,7 +20,10 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, di
 def texts():
     """Made-up documents: copies, near copies, shared passages, nulls, empty and very long ones."""
     pick = random.Random(3)
-    word = lambda: pick.choice("abcdefgh") + pick.choice("aeiou") + str(pick.randrange(60))
+
+    def word():
+        return pick.choice("abcdefgh") + pick.choice("aeiou") + str(pick.randrange(60))
+
     base = [word() for _ in range(130)]
     near = base.copy()
     near[60] = "Changed"

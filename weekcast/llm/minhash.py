@@ -155,8 +155,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     if large.isEmpty():
         return components(links)
     found = components(links)
-    part = lambda column, name: found.select(F.col("node").alias(column), F.col("component").alias(name))
-    labelled = (large.join(part("doc", "own"), "doc", "left").join(part("hub", "central"), "hub", "left")
+    labelled = (large.join(found.toDF("doc", "own"), "doc", "left").join(found.toDF("hub", "central"), "hub", "left")
                 .withColumn("apart", F.coalesce("own", "doc") != F.coalesce("central", "hub")))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     outside = labelled.where("apart").select("hub", "left", F.explode(others).alias("right"), "doc")

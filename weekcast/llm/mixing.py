@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.llm.rows import SPACE, WORD, documents, stored, text_or_empty
@@ -78,9 +78,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
         .withColumn("words", F.sum("size").over(shard))
     )
     quota = F.floor(F.col("target") / F.col("source_size") * F.col("blocks") + 0.5)
-    at = lambda block: F.expr(f"({block}) * words div blocks")
-    overlap = lambda low, high: F.greatest(
-        F.lit(0), F.least(F.col("end"), high) - F.greatest(F.col("end") - F.col("size"), low))
+
+    def at(block: str) -> Column:
+        return F.expr(f"({block}) * words div blocks")
+
+    def overlap(low: Column, high: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.col("end"), high) - F.greatest(F.col("end") - F.col("size"), low))
+
     return (
         laid.withColumn("blocks", F.ceil(F.greatest(F.col("words"), F.lit(1)) / BLOCK_WORDS))
         .withColumn("quota", F.when(F.col("source_size") > 0, quota).otherwise(0))

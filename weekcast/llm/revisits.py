@@ -107,7 +107,10 @@ def resolve(records: DataFrame) -> DataFrame:
                     .when(agrees, "resolved").otherwise("changed"))
     )
     solved = F.col("outcome") == "resolved"
-    pick = lambda name: F.when(solved, F.col(f"base.{name}")).otherwise(F.col(name))
+
+    def pick(name: str) -> Column:
+        return F.when(solved, F.col(f"base.{name}")).otherwise(F.col(name))
+
     return joined.select(
         "record_id", "canonical_url", "captured_at", "outcome",
         F.when(solved, F.col("base.record_id")).when(F.col("outcome") == "full", F.col("record_id")).alias("refers_to"),

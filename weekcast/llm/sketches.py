@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.hashing import windows, words
@@ -84,7 +84,10 @@ def _followed(docs: DataFrame) -> DataFrame:
     before = {heads[i]["part"]: heads[i - 1]["part"] for i in range(len(heads))}
     head_of = F.create_map(*[F.lit(x) for h in heads for x in (h["part"], h["head"])])
     before_of = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-    seat = lambda where, guest: F.struct(where.alias("part"), F.lit(guest).alias("guest"))
+
+    def seat(where: Column, guest: bool) -> Column:
+        return F.struct(where.alias("part"), F.lit(guest).alias("guest"))
+
     seats = F.when(F.col("place") == head_of[F.col("part")],
                    F.array(seat(F.col("part"), False), seat(before_of[F.col("part")], True))
                    ).otherwise(F.array(seat(F.col("part"), False)))
