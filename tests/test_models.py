@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.frames import data_dir
 from weekcast.models import training as tr
-from weekcast.models.additive import HOLIDAYS, fit_predict
-from weekcast.models.forecast import history_features
+from weekcast.models.additive import additive_forecast
+from weekcast.models.forecast import history_features, predict, read_trees
+from weekcast.operators.quantiles import exact_quantiles
 from weekcast.plans import modeling
 
 
@@ -33,10 +34,9 @@ def test_cluster_labels_one_per_item_in_range(spark, small, job, col, lo, hi):
     assert pdf[col].nunique() >= 2
 
 
-def test_history_features_match_numpy(spark):
+def test_history_features_match_numpy():
     hist = [None] * 40 + [float(x) for x in [5, 1, 4, 4, 9, 2, 6, 0, 3, 8, 7, 1, 2]]
-    df = spark.createDataFrame([(hist,)], "hist array<double>")
-    r = history_features(df).first()
+    r = {k: v[0] for k, v in history_features(np.array([hist], dtype=float)).items()}
     vals = np.array([x for x in hist if x is not None])
     for n in (4, 13, 52):
         w = vals[-n:]
@@ -44,7 +44,7 @@ def test_history_features_match_numpy(spark):
         assert math.isclose(r[f"roll_median_{n}"], float(np.median(w)))
         assert math.isclose(r[f"roll_std_{n}"], float(np.std(w, ddof=1)))
         assert r[f"roll_min_{n}"] == w.min() and r[f"roll_max_{n}"] == w.max()
-    assert r["lag_1"] == 2.0 and r["lag_4"] == 8.0 and r["lag_13"] == 5.0 and r["lag_52"] is None
+    assert r["lag_1"] == 2.0 and r["lag_4"] == 8.0 and r["lag_13"] == 5.0 and np.isnan(r["lag_52"])
     assert r["build_4"] == round(2.0 / (8.0 + 1e-8), 2) and r["build_52"] == 0.0
 
 
@@ -77,26 +77,34 @@ def test_train_main_and_importance(spark, small):
     assert (imp["importance"].diff().dropna() <= 1e-12).all()
 
 
-def test_recursive_forecast_short_horizon(spark, small):
-    fc = modeling.recursive_forecast(spark, small, horizon=2).toPandas()
-    items = modeling.Context(spark, small).panel.select("item_id").distinct().count()
-    assert len(fc) == 2 * items
-    assert fc["predict_all_sales"].notna().all()
-    members = fc[["predict_all_sales", "predict_cluster_kmeans_fs_sales", "predict_cluster_hac_s_sales",
-                  "predict_cluster_seasonal_fs_sales"]]
-    assert np.allclose(fc["predict_avg_sales"], members.mean(axis=1, skipna=True))
+def test_saved_trees_predict_like_the_spark_model(spark, tmp_path):
+    # Made-up rows: sales depend on a label without order and on one number.
+    rows = spark.range(400).selectExpr("cast(id % 37 as double) lag_1", "cast(id % 6 as int) cluster_hac_s", "cast(id as int) id")
+    rows = rows.withColumn("sales", F.when(F.col("cluster_hac_s").isin(1, 4), 30.0).otherwise(F.col("lag_1")))
+    name, features, model = tr.train_one(rows, "all", max_iter=5)
+    model.save(str(tmp_path / name))
+    got = model.transform(tr.prepared(rows, features)).withColumn("units", tr.forecast_units(name)).toPandas()
+    trees = read_trees(spark, str(tmp_path / name))
+    assert trees.labels.any() and (trees.threshold > 0).any()
+    columns = {f: got[f].to_numpy() for f in features}
+    assert np.allclose(predict(trees, columns, np.ones(len(got), bool)), got["units"])
 
 
-def test_additive_model_beats_mean_on_held_out_weeks():
+def test_exact_quantiles_of_distinct_values(spark):
+    values = np.random.default_rng(2).normal(size=999)
+    rows = spark.createDataFrame([(float(v), None if i % 3 else 7.0) for i, v in enumerate(values)], "x double, y double")
+    got = exact_quantiles(rows, {"x": F.col("x"), "y": F.col("y")}, [0.0, 0.2, 0.37, 0.5, 1.0]).first()
+    assert np.allclose(got["x"], np.quantile(values, [0.0, 0.2, 0.37, 0.5, 1.0])) and got["y"] == [7.0] * 5
+    assert exact_quantiles(rows.limit(0), {"x": F.col("x")}, [0.5]).first()["x"] is None
+
+
+def test_additive_model_beats_mean_on_held_out_weeks(spark):
     # A made-up weekly series: trend + yearly cycle + noise, 160 training and 40 held-out weeks.
     rng = np.random.default_rng(5)
     epochs = np.arange(2700, 2900)
     y = 50 + 0.1 * (epochs - 2700) + 20 * np.sin(2 * np.pi * epochs * 7 / 365.25) + rng.normal(0, 2, len(epochs))
-    pdf = pd.DataFrame({"item_id": "X", "week_end": pd.to_datetime("1970-01-04") + pd.to_timedelta(epochs * 7, "D"),
-                        "epoch_week": epochs, "sales": y, "is_train": epochs < 2860})
-    for h in HOLIDAYS:
-        pdf[f"h_{h}"] = 0.0
-    out = fit_predict(pdf)
+    panel = spark.createDataFrame([("X", int(e), float(v)) for e, v in zip(epochs, y)], "item_id string, epoch_week long, sales double")
+    out = additive_forecast(panel, 2700, 2859, 2860, 2899).orderBy("week_end").toPandas()
     actual = y[epochs >= 2860]
     mae = np.abs(out["yhat"].to_numpy() - actual).mean()
     naive = np.abs(y[epochs < 2860].mean() - actual).mean()
@@ -112,18 +120,15 @@ def test_additive_forecast_job_rows(spark, small):
     assert dict(fc.dtypes)["yhat"] == "bigint"
 
 
-def test_recursive_forecast_does_not_depend_on_lineage_cuts(spark):
-    from weekcast.models.forecast import recursive_forecast
-
-    ctx = modeling.Context(spark, data_dir("sf0.001"))
-    feats = ctx.with_clusters().checkpoint()
-    models = tr.train_all(ctx.training_rows())
-    end = ctx.test_start + 4
-
-    def run(every):
-        fc = recursive_forecast(feats, models, ctx.test_start, end, checkpoint_every=every).toPandas()
-        return fc.sort_values(["item_id", "epoch_week"]).reset_index(drop=True)
-
-    cut_each_week, cut_once = run(1), run(5)
-    assert len(cut_each_week) == 5 * feats.select("item_id").distinct().count()
-    pd.testing.assert_frame_equal(cut_each_week, cut_once)
+def test_recursive_forecast_beats_last_year(spark, small):
+    fc = modeling.recursive_forecast(spark, small).toPandas()
+    panel = modeling.Context(spark, small).panel.select("item_id", "epoch_week", "sales").toPandas()
+    assert len(fc) == panel["item_id"].nunique() * fc["epoch_week"].nunique()
+    members = fc[["predict_all_sales", "predict_cluster_kmeans_fs_sales", "predict_cluster_hac_s_sales",
+                  "predict_cluster_seasonal_fs_sales"]]
+    assert np.allclose(fc["predict_avg_sales"], members.mean(axis=1, skipna=True))
+    assert fc["predict_all_sales"].notna().all() and (fc["predict_avg_sales"] >= 0).all()
+    last_year = panel.assign(epoch_week=panel["epoch_week"] + 52)
+    both = fc.merge(last_year, on=["item_id", "epoch_week"])
+    mae = (both["predict_avg_sales"] - both["actual_sales"]).abs().mean()
+    assert mae < (both["sales"] - both["actual_sales"]).abs().mean()

@@ -8,14 +8,12 @@ feature table; the quantile edges come from one global aggregation.
 * k-means: Spark ML ``KMeans`` (k-means||), best training cost of several seeds.
 * Gaussian mixture: Spark ML ``GaussianMixture``.
 * Ward hierarchical clustering has no Spark ML estimator.  Items are first
-  reduced by a distributed k-means to at most ``micro`` weighted centroids
-  (every item is its own point when there are no more items than that, so the
-  result is then exact Ward); the Ward merge of those centroids runs on the
+  reduced by a distributed k-means to at most ``micro`` weighted centroids; the Ward merge of those centroids runs on the
   driver over a bounded ``micro x micro`` matrix, and the item -> cluster map
   goes back to the executors as a bounded broadcast table.
 * Seasonal: k-means on the item x month training sales (Euclidean k-means on
   equal-length series), one seeded start.
-* Trend: mean imputation, standardisation, k-means, one seeded start.
+* Trend: mean imputation, standardisation, k-means, best of several seeds.
 * Volume: quantile bins of mean recent sales.
 
 Labels are renumbered by the centroid order (sum of coordinates, ascending),
@@ -35,6 +33,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import week_start_of_epoch
 from weekcast.operators import features as ft
+from weekcast.operators.quantiles import exact_quantiles
 from weekcast.operators.scaling import standardized
 from weekcast.operators.weekly import attach
 
@@ -52,11 +51,9 @@ def item_inputs(features: DataFrame, train_end_col: str = "train_end", q: int =
     ``mean_<c>``: mean of raw ``c``; ``volume``: mean sales of the 53 weeks
     ending at the end of training.
     """
-    probs = F.array(*[F.lit(i / q) for i in range(q + 1)])
-    edges = features.agg(*[
-        F.array_distinct(F.percentile(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), probs)).alias(f"_e_{c}")
-        for c in BINNED
-    ])
+    filled = {f"_e_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in BINNED}
+    edges = exact_quantiles(features, filled, [i / q for i in range(q + 1)]).select(
+        *[F.array_distinct(c).alias(c) for c in filled])
     df = attach(features, edges)
     bins = {f"_b_{c}": ft.bin_by_edges(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), f"_e_{c}") for c in BINNED}
     df = df.withColumns(bins)
@@ -83,7 +80,7 @@ def _renumber(labels: DataFrame, centers: list, col: str, start: int = 0) -> Dat
     return labels.withColumn(col, expr[F.col("prediction")].cast("int")).drop("prediction")
 
 
-def best_kmeans(points: DataFrame, k: int, seeds: int = 10, max_iter: int = 20, workers: int = 10):
+def best_kmeans(points: DataFrame, k: int, seeds: int = 10, max_iter: int = 50, workers: int = 10):
     """Fit k-means with ``seeds`` different seeds and keep the lowest training cost.
 
     The fits are independent; the driver submits them from a thread pool so
@@ -154,27 +151,15 @@ def ward_labels(items: DataFrame, cols: list[str], out: str, k: int = 5, micro:
     """Ward hierarchical clustering cut to ``k`` clusters, labels 1..k."""
     spark: SparkSession = items.sparkSession
     pts = _assemble(items, cols).select("item_id", "features").cache()
-    n = pts.count()
-    if n <= micro:
-        rows = pts.select("item_id", vector_to_array("features").alias("v")).collect()
-        keys = [r["item_id"] for r in rows]
-        centers = np.array([r["v"] for r in rows], dtype=float).reshape(len(rows), len(cols))
-        sizes = np.ones(len(rows))
-        assigned = None
-    else:
-        km = KMeans(k=micro, seed=seed, maxIter=50, featuresCol="features").fit(pts)
-        assigned = km.transform(pts).select("item_id", F.col("prediction").alias("micro"))
-        counts = {r["micro"]: r["count"] for r in assigned.groupBy("micro").count().collect()}
-        keys = sorted(counts)
-        centers = np.array(km.clusterCenters())[keys]
-        sizes = np.array([counts[u] for u in keys], dtype=float)
+    km = KMeans(k=micro, seed=seed, maxIter=50, featuresCol="features").fit(pts)
+    assigned = km.transform(pts).select("item_id", F.col("prediction").alias("micro"))
+    counts = {r["micro"]: r["count"] for r in assigned.groupBy("micro").count().collect()}
+    keys = sorted(counts)
+    centers = np.array(km.clusterCenters())[keys]
+    sizes = np.array([counts[u] for u in keys], dtype=float)
     lab = ward_merge(centers, sizes, k)
     group_center = {g: centers[lab == g].mean(axis=0).sum() for g in set(lab)}
     order = {g: r + 1 for r, g in enumerate(sorted(group_center, key=lambda g: (group_center[g], g)))}
-    if assigned is None:
-        key_type = items.schema["item_id"].dataType.simpleString()
-        mapping = spark.createDataFrame([(kk, int(order[g])) for kk, g in zip(keys, lab)], f"item_id {key_type}, {out} int")
-        return mapping
     mapping = spark.createDataFrame([(int(u), int(order[g])) for u, g in zip(keys, lab)], f"micro int, {out} int")
     return assigned.join(F.broadcast(mapping), "micro").select("item_id", F.col(out).cast("int"))
 
@@ -228,7 +213,7 @@ def all_cluster_labels(features: DataFrame, train_end_col: str = "train_end", k:
     mv = month_vectors(features, train_end_col)
     month_cols = [c for c in mv.columns if c != "item_id"]
     seasonal = kmeans_labels(mv, month_cols, "cluster_seasonal_fs", k, 1)
-    trend = trend_labels(items, "cluster_trend_f", k, 1)
+    trend = trend_labels(items, "cluster_trend_f", k, seeds)
     vol = volume_labels(items)
     out = items.select("item_id")
     for lab in (km, gm, hac, seasonal, trend, vol):

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import calendar_columns, holiday_flag, seasonal_phase
 from weekcast.operators import features as ft
-from weekcast.operators.weekly import attach
 
 WINDOW_FEATURES = (
     ["ly", "lag_1", "lag_4", "lag_13", "lag_52"]
@@ -23,29 +22,23 @@ WINDOW_FEATURES = (
 )
 
 
-def base_features(panel: DataFrame, bounds: DataFrame, promo: bool = True) -> DataFrame:
-    """Panel + calendar, phase, ly, lags, builds, rolling stats, outlier flag,
-    encoding, age, holiday flag and the train/test ``partition`` label.
-
-    ``bounds`` is the one-row output of ``split_bounds``; ``train_end`` and
-    ``hi`` decide the partition label.
+def base_features(panel: DataFrame, known_until: int, promo: bool = True) -> DataFrame:
+    """Panel + calendar, phase, ly, lags, builds, rolling stats, encoding, age,
+    holiday flag and ``is_high_outlier``: whether last week's sales were above the
+    item's outlier threshold, which is learned from the weeks up to ``known_until``.
     """
+    panel = panel.withColumn("_known", F.when(F.col("epoch_week") <= known_until, F.col("sales")))
     w = {"ly": ft.value_weeks_ago("sales", 52)}
     w.update({f"lag_{n}": ft.value_weeks_ago("sales", n) for n in ft.LAGS})
     w.update(ft.rolling_columns(["mean", "median", "std"]))
     w["item_id_encoded"] = ft.expanding_median_code()
     w["life_to_date"] = ft.life_to_date()
-    w["_upper"] = ft.iqr_bounds()["upper_threshold"]
-    df = panel.withColumns(w)
-    df = df.withColumn("is_high_outlier", F.col("sales") > F.col("_upper")).drop("_upper")
+    w["outlier_threshold"] = ft.iqr_bounds("_known")["upper_threshold"]
+    df = panel.withColumns(w).drop("_known")
+    df = df.withColumn("is_high_outlier", F.coalesce(F.col("lag_1") > F.col("outlier_threshold"), F.lit(False)))
     df = df.withColumns(calendar_columns("week_end")).withColumns(seasonal_phase("epoch_week"))
     df = ft.add_build_ratios(df).withColumn("copy_sales", F.col("sales"))
 
-    b = bounds.select("train_end", "hi")
-    e = F.col("epoch_week")
-    part = F.when(e <= F.col("train_end"), 1).when(e <= F.col("hi"), 2).otherwise(3).cast("int")
-    df = attach(df, b).withColumn("partition", part).drop("train_end", "hi")
-
     weeks = panel.select("week_end").distinct().withColumn("holiday_flag", holiday_flag("week_end"))
     if promo:
         weeks = ft.apply_promo_spike(weeks, ft.promo_spike_weeks(panel))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import calendar_columns, holiday_flag, seasonal_phase, week_start_of_epoch
 from weekcast.functions.choice import safe_ratio
+from weekcast.operators.quantiles import exact_quantiles
 from weekcast.operators.weekly import attach
 
 LAGS = (1, 4, 13, 52)
@@ -197,8 +198,7 @@ def apply_promo_spike(weeks: DataFrame, spikes: DataFrame) -> DataFrame:
 
 def quantile_edges(df: DataFrame, source: str, q: int = 5, out: str = "edges") -> DataFrame:
     """One row: the distinct 0, 1/q, ..., 1 quantiles of ``source`` (linear interpolation)."""
-    probs = F.array(*[F.lit(i / q) for i in range(q + 1)])
-    return df.agg(F.array_distinct(F.percentile(F.col(source), probs)).alias(out))
+    return exact_quantiles(df, {out: F.col(source)}, [i / q for i in range(q + 1)]).select(F.array_distinct(out).alias(out))
 
 
 def bin_by_edges(value, edges: str = "edges") -> Column:

@@ -14,6 +14,7 @@ from weekcast.models.additive import HOLIDAYS, holiday_calendar as calendar_of_y
 from weekcast.models.additive import additive_forecast as additive_model
 from weekcast.models.catalog import CLUSTER_COLUMNS, CLUSTER_MODEL_FIELDS
 from weekcast.models.feature_table import base_features
+from weekcast.models.forecast import load_trees
 from weekcast.models.forecast import recursive_forecast as recursive_model
 from weekcast.plans import common
 from weekcast.session import new_output_dir, shared_dir
@@ -26,28 +27,35 @@ class Context:
     """Panel, scalar split bounds and the base feature table of one split flavour.
 
     ``flavour`` is ``"prediction"`` (train to floor(0.8 n)) or ``"tuning"``
-    (train to floor(0.7 n)).  The base features stay a lazy plan, so a job
-    computes only the window features it reads (Catalyst prunes the rest);
-    the small per-item inputs and labels are persisted or checkpointed, and
-    the training rows are checkpointed before the model fits.
+    (train to floor(0.7 n)).  The base features are the same for both; they are
+    computed once, stored as Parquet and read with the columns each step needs.
+    A context given ``shared`` reads the panel and features of that one.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, flavour: str = "prediction",
-                 weekly: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, flavour: str = "prediction", shared: Context | None = None):
         self.spark = spark
-        self.panel = common.panel(spark, data_dir, weekly)
-        bounds = common.bounds_of(self.panel)
-        b = bounds.first().asDict()
-        self.lo, self.hi = b["lo"], b["hi"]
-        self.train_end = b["train_end"] if flavour == "prediction" else b["tune_train_end"]
+        self.panel = shared.panel if shared else common.panel(spark, data_dir)
+        self.bounds = shared.bounds if shared else common.bounds_of(self.panel).first().asDict()
+        self.lo, self.hi = self.bounds["lo"], self.bounds["hi"]
+        self.train_end = self.bounds["train_end" if flavour == "prediction" else "tune_train_end"]
         self.test_start = self.train_end + 1
-        if flavour == "tuning":
-            bounds = bounds.withColumn("train_end", F.col("tune_train_end"))
-        shared_dir(spark)
-        feats = base_features(self.panel, bounds).withColumn(TRAIN_END, F.lit(self.train_end))
-        self.features = feats
+        self._base = shared.base if shared else None
         self._items = None
         self._labels = None
+        shared_dir(spark)
+
+    @property
+    def base(self) -> DataFrame:
+        if self._base is None:
+            table = base_features(self.panel, self.bounds["tune_train_end"])
+            self._base = sinks.write_parquet(table, new_output_dir(self.spark, "base_features"))
+        return self._base
+
+    @property
+    def features(self) -> DataFrame:
+        """Base features with the split's end of training and its ``partition`` label (1 training, 2 test)."""
+        part = F.when(F.col("epoch_week") <= self.train_end, 1).otherwise(2)
+        return self.base.withColumns({"partition": part, TRAIN_END: F.lit(self.train_end)})
 
     @property
     def items(self) -> DataFrame:
@@ -79,11 +87,10 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole preprocessing job: the panel with calendar, lag, rolling, build, outlier,
     encoding, holiday and partition features and six item-cluster columns, for the
     tuning split and for the prediction split; written partitioned by ``split``."""
-    parts = []
-    weekly = common.weekly(spark, data_dir)
-    for flavour in ("tuning", "prediction"):
-        ctx = Context(spark, data_dir, flavour, weekly)
-        parts.append(ctx.with_clusters().drop(TRAIN_END).withColumn("split", F.lit(flavour)))
+    tuning = Context(spark, data_dir, "tuning")
+    prediction = Context(spark, data_dir, "prediction", tuning)
+    parts = [c.with_clusters().drop(TRAIN_END).withColumn("split", F.lit(name))
+             for name, c in (("tuning", tuning), ("prediction", prediction))]
     table = parts[0].unionByName(parts[1])
     return sinks.write_parquet(table, new_output_dir(spark, "feature_table"), partition_by=["split"])
 
@@ -125,7 +132,7 @@ def trend_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (5) of items on standardised mean rolling means and stds after mean
     imputation; label on every item week."""
     ctx = Context(spark, data_dir)
-    return ctx.per_week(cl.trend_labels(ctx.items, "cluster_trend_f", 5, 1), "cluster_trend_f")
+    return ctx.per_week(cl.trend_labels(ctx.items, "cluster_trend_f", 5, 10), "cluster_trend_f")
 
 
 def _models_dir(spark: SparkSession) -> str:
@@ -141,9 +148,8 @@ def train_main(spark: SparkSession, data_dir: str) -> DataFrame:
     name, features, model = tr.train_one(train, "all")
     path = os.path.join(_models_dir(spark), name)
     model.write().overwrite().save(path)
-    pred = tr.prediction_column(name)
     fit = model.transform(tr.prepared(train, features)).agg(
-        F.count(F.lit(1)).alias("train_rows"), F.sqrt(F.avg(F.pow(F.col(pred) - F.col("sales"), 2))).alias("train_rmse"))
+        F.count(F.lit(1)).alias("train_rows"), F.sqrt(F.avg(F.pow(tr.forecast_units(name) - F.col("sales"), 2))).alias("train_rmse"))
     return fit.select(F.lit(name).alias("name"), F.lit(path).alias("path"),
                       F.array(*[F.lit(f) for f in features]).alias("features"),
                       F.lit(len(features)).alias("n_features"), "train_rows", "train_rmse")
@@ -203,15 +209,20 @@ def model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return main.unionByName(cluster)
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None = None) -> DataFrame:
+def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None = None,
+                       models_dir: str | None = None) -> DataFrame:
     """Forecast each item week by week over the prediction weeks, recomputing lags,
     rolling stats and builds from its own earlier predictions, scoring the main and
-    cluster models and averaging; joined to the actual sales of those weeks."""
+    cluster models and averaging; joined to the actual sales of those weeks.
+
+    The models are read from ``models_dir``; without one they are trained and saved first.
+    """
     ctx = Context(spark, data_dir)
-    feats = ctx.with_clusters()
-    models = tr.train_all(ctx.training_rows())
+    if models_dir is None:
+        models_dir = _models_dir(spark)
+        tr.save_models(tr.train_all(ctx.training_rows()), models_dir)
     end = ctx.hi if horizon is None else min(ctx.hi, ctx.test_start + horizon - 1)
-    fc = recursive_model(feats, models, ctx.test_start, end)
+    fc = recursive_model(ctx.with_clusters(), load_trees(spark, models_dir), ctx.test_start, end)
     actual = ctx.panel.select("item_id", "epoch_week", F.col("sales").alias("actual_sales"))
     return fc.join(actual, ["item_id", "epoch_week"], "left")
 
@@ -221,7 +232,7 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks, fitted on the training weeks and rounded to whole units."""
     panel = common.panel(spark, data_dir)
     b = common.bounds_of(panel).first()
-    return additive_model(panel, b["train_end"], b["test_start"], b["hi"])
+    return additive_model(panel, b["lo"], b["train_end"], b["test_start"], b["hi"])
 
 
 def _panel_years(spark: SparkSession, data_dir: str) -> DataFrame:
