@@ -19,6 +19,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,39 +36,42 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
 MEMO_WORDS = 600_000
 _COMBINING = re.compile(rb"[\xcc\xcd]")
+#: Byte-level vocabularies write the bytes without a visible Latin-1 character as U+0100 and up.
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordEncoder(dict):
     """Token ids (little-endian 32-bit) of single words, remembered up to a bound.
 
     For tokenizers that drop white space and split at it, so that a text's ids
-    are those of its words in a row.  Plain ASCII words skip the normaliser: they
-    are split by the tokenizer's own pattern and go to its model directly.
+    are those of its words in a row.  Words of plain Latin letters skip the
+    normaliser: they are split by the tokenizer's own pattern and their parts, which
+    are remembered too, go to its model directly.
     """
 
     def __init__(self, spec: str):
         super().__init__()
         self.whole = Tokenizer.from_str(spec)
-        self.pieces: dict[str, bytes] = {}
+        self.model = self.whole.model
         steps = json.loads(spec)["pre_tokenizer"].get("pretokenizers", [{}])
         pattern = steps[0].get("pattern", {}).get("Regex")
         lowers = '"Lowercase"' in json.dumps(json.loads(spec).get("normalizer"))
-        self.pattern = regex.compile(pattern) if pattern and lowers and steps[0].get("invert") else None
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = np.array([t.id for t in self.whole.model.tokenize(piece)], "<u4").tobytes()
-            self.pieces[piece] = ids
-        return ids
+        direct = pattern and lowers and steps[0].get("invert") and steps[-1].get("type") == "ByteLevel"
+        self.pattern = regex.compile(pattern) if direct else None
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) + len(self.pieces) >= MEMO_WORDS:
+        if len(self) >= MEMO_WORDS:
             self.clear()
-            self.pieces.clear()
         text = word.decode()
-        if self.pattern and text.isascii() and text.isprintable() and "<|" not in text:
-            ids = b"".join(map(self._piece, self.pattern.findall(text.lower())))
+        # Letters before U+0250 are the same in every normal form.
+        if self.pattern and text.isprintable() and max(text) < "\u0250" and "<|" not in text:
+            text = text.lower()
+            parts = [text] if text.isalpha() else self.pattern.findall(text)
+            if len(parts) == 1:
+                symbols = parts[0] if text.isascii() else parts[0].encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+                ids = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+            else:
+                ids = b"".join([self[part.encode()] for part in parts])
         else:
             ids = np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
