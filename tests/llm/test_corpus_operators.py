@@ -95,18 +95,39 @@ def test_mix_meets_targets(docs):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix(docs.repartition(5)).collect()))
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def all_pairs(found):
+    """Size of every shingle set and the smallest linked document, by comparing all pairs."""
     sets, label = {}, {}
-    for i, t in enumerate(texts()):
+    for i, t in enumerate(found):
         w = (t or "").lower().split()
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
         label[i] = i
     for _ in sets:
+        before = dict(label)
         for a, b in product(sets, sets):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 label[a] = min(label[a], label[b])
+        if label == before:
+            break
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), label[i]) for i in sets}
+    assert got == all_pairs(texts())
+
+
+def test_large_groups_of_near_duplicates_fill_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 4)
+    pick = random.Random(8)
+    base = [f"w{pick.randrange(900)}" for _ in range(150)]
+    made = []
+    for k in range(40):  # made-up texts that drift away from the first, so that not all pairs are linked
+        base = base[:(7 * k) % 150] + [f"new{k}"] + base[(7 * k) % 150 + 1:]
+        made.append(" ".join(base))
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(frame).collect()}
+    assert got == all_pairs(made)
 
 
 def test_cover_has_every_difference():

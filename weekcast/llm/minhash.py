@@ -35,6 +35,8 @@ SIMILARITY_PERCENT = 75
 BANDS = 42
 BAND_PERMUTATIONS = 3
 BLOCK = 256
+#: Tasks that may share the members of one hub; its row is repeated as often.
+HUB_SHARES = 64
 _RNG = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _RNG.integers(1, 1 << 31, BANDS * BAND_PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _RNG.integers(0, 1 << 32, BANDS * BAND_PERMUTATIONS, dtype=np.uint32)
@@ -136,30 +138,43 @@ def _confirm(blocks: DataFrame, sets: DataFrame) -> DataFrame:
             .applyInArrow(_link, "a long, b long"))
 
 
+def _beside_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``members`` left-joined with ``hubs``, those with several blocks.
+
+    A hub may have a large part of all members: they are dealt into shares, each
+    of which meets its own copy of the hub's row.
+    """
+    shares = F.sequence(F.lit(0), F.lit(HUB_SHARES - 1))
+    return (members.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(HUB_SHARES)).cast("int"))
+            .join(hubs.withColumn("share", F.explode(shares)), ["hub", "share"], "left").drop("share"))
+
+
 def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """node and component of every class (doc, bands) that is linked with another one."""
     keys = classes.select("doc", F.explode("bands").alias("band"))
     buckets = keys.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("held")).where("held > 1")
     members = stored(keys.join(buckets, "band").select("hub", "doc").distinct(), "candidates")
-    hubs = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    hubs = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
     sets = stored(_sets_of(docs, members.select("doc").distinct()), "shingle-sets")
 
     block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    dealt = members.join(hubs, "hub").withColumn("left", block)
+    dealt = (_beside_hubs(members, hubs).withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("left", block))
     # The hub itself is in each of its blocks.
     first = dealt.withColumn("left", F.explode(F.when(
         F.col("doc") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("left"))))
     links = stored(_confirm(first.select("hub", "left", F.lit(-1).alias("right"), "doc"), sets), "block-links")
 
-    large = dealt.where("blocks > 1")
-    if large.isEmpty():
-        return components(links)
     found = components(links)
-    labelled = (large.join(found.toDF("doc", "own"), "doc", "left").join(found.toDF("hub", "central"), "hub", "left")
-                .withColumn("apart", F.coalesce("own", "doc") != F.coalesce("central", "hub")))
+    if hubs.isEmpty():
+        return found
+    centres = hubs.join(found.toDF("hub", "central"), "hub", "left").withColumn("central", F.coalesce("central", "hub"))
+    large = _beside_hubs(members, centres).where("blocks IS NOT NULL").withColumn("left", block)
+    labelled = large.join(found.toDF("doc", "own"), "doc", "left").withColumn(
+        "apart", F.coalesce("own", "doc") != F.col("central"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     outside = labelled.where("apart").select("hub", "left", F.explode(others).alias("right"), "doc")
-    inside = (labelled.select("hub", F.explode(others).alias("left"), F.col("left").alias("right"), "doc"))
+    inside = labelled.select("hub", F.explode(others).alias("left"), F.col("left").alias("right"), "doc")
     meetings = outside.union(inside.join(outside.select("hub", "left", "right").distinct(), ["hub", "left", "right"]))
     more = stored(_confirm(meetings.select("hub", "left", "right", "doc"), sets), "block-links")
     return components(links.union(more))
