@@ -132,3 +132,21 @@ def test_recursive_forecast_beats_last_year(spark, small):
     both = fc.merge(last_year, on=["item_id", "epoch_week"])
     mae = (both["predict_avg_sales"] - both["actual_sales"]).abs().mean()
     assert mae < (both["sales"] - both["actual_sales"]).abs().mean()
+
+
+def test_own_forecasts_are_compared_with_last_year(spark, small):
+    ctx = modeling.Context(spark, small)
+    # Small models keep the test short; the comparison doesn't depend on how good they are.
+    models_dir = modeling._models_dir(spark)
+    tr.save_models({tr.model_name("all", "all"): tr.train_one(ctx.training_rows(), "all", max_iter=3)[1:]}, models_dir)
+    rows = modeling.own_forecasts(ctx, models_dir).toPandas()
+    assert set(rows["predictor"]) == {"gbm_all", "gbm_avg", "additive"}
+    assert not rows.duplicated(["item_id", "week_end", "predictor"]).any() and (rows["value"] >= 0).all()
+
+    won = modeling.own_forecast_winners(spark, small, models_dir).toPandas().set_index("item_id")
+    sales = ctx.panel.select("item_id", "week_end", "sales").toPandas()
+    both = rows[rows["predictor"] == "additive"].merge(sales, on=["item_id", "week_end"])
+    mae = (both["value"] - both["sales"]).abs().groupby(both["item_id"]).mean()
+    assert np.allclose(won["mae_yhat"], mae.reindex(won.index))
+    errors = won[["mae_ly", "mae_yhat", "mae_lgbm"]]
+    assert (won["best_model"] == errors.idxmin(axis=1).str.removeprefix("mae_")).all()

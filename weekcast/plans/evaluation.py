@@ -134,6 +134,12 @@ def _contest(errors: DataFrame) -> DataFrame:
     return out.withColumn("best_model", win["name"])
 
 
+def item_winners(panel: DataFrame, current: DataFrame) -> DataFrame:
+    """Per item MAE of last year, the additive model and the best tree predictor among the ``current``
+    forecasts (one row per item, week and predictor), with the winner."""
+    return _contest(_item_errors(evaluation_frame(ft.add_last_year(panel), wide_forecasts(current))))
+
+
 def mae_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item MAE of last year, the additive model and the best tree predictor."""
     return _contest(_item_errors(_evaluation(spark, data_dir)))

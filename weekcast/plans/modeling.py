@@ -17,10 +17,17 @@ from weekcast.models.feature_table import base_features
 from weekcast.models.forecast import load_trees
 from weekcast.models.forecast import recursive_forecast as recursive_model
 from weekcast.plans import common
+from weekcast.plans.evaluation import item_winners
 from weekcast.session import new_output_dir, shared_dir
 from weekcast.sources import sinks
 
 TRAIN_END = "_train_end"
+# Prediction columns of the tree forecast and their predictor names in the forecast table.
+PREDICTOR_OF_COLUMN = {
+    "predict_all_sales": "gbm_all", "predict_cluster_kmeans_fs_sales": "gbm_kmeans",
+    "predict_cluster_hac_s_sales": "gbm_hac", "predict_cluster_seasonal_fs_sales": "gbm_seasonal",
+    "predict_cluster_volume_fs_sales": "gbm_volume", "predict_avg_sales": "gbm_avg",
+}
 
 
 class Context:
@@ -209,6 +216,14 @@ def model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return main.unionByName(cluster)
 
 
+def _tree_forecast(ctx: Context, end: int, models_dir: str | None) -> DataFrame:
+    """Tree forecasts up to ``end`` by the models of ``models_dir``; without one they are trained and saved first."""
+    if models_dir is None:
+        models_dir = _models_dir(ctx.spark)
+        tr.save_models(tr.train_all(ctx.training_rows()), models_dir)
+    return recursive_model(ctx.with_clusters(), load_trees(ctx.spark, models_dir), ctx.test_start, end)
+
+
 def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None = None,
                        models_dir: str | None = None) -> DataFrame:
     """Forecast each item week by week over the prediction weeks, recomputing lags,
@@ -218,15 +233,31 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None =
     The models are read from ``models_dir``; without one they are trained and saved first.
     """
     ctx = Context(spark, data_dir)
-    if models_dir is None:
-        models_dir = _models_dir(spark)
-        tr.save_models(tr.train_all(ctx.training_rows()), models_dir)
     end = ctx.hi if horizon is None else min(ctx.hi, ctx.test_start + horizon - 1)
-    fc = recursive_model(ctx.with_clusters(), load_trees(spark, models_dir), ctx.test_start, end)
+    fc = _tree_forecast(ctx, end, models_dir)
     actual = ctx.panel.select("item_id", "epoch_week", F.col("sales").alias("actual_sales"))
     return fc.join(actual, ["item_id", "epoch_week"], "left")
 
 
+def own_forecasts(ctx: Context, models_dir: str | None = None) -> DataFrame:
+    """This library's tree and additive forecasts of the prediction weeks as forecast rows:
+    ``item_id, week_end, predictor, value, run_at``, ready to be merged into the current forecasts."""
+    trees = _tree_forecast(ctx, ctx.hi, models_dir).select(
+        "item_id", "week_end", *[F.col(column).alias(name) for column, name in PREDICTOR_OF_COLUMN.items()])
+    names = list(PREDICTOR_OF_COLUMN.values())
+    rows = trees.unpivot(["item_id", "week_end"], names, "predictor", "value").where("value IS NOT NULL")
+    additive = additive_model(ctx.panel, ctx.lo, ctx.train_end, ctx.test_start, ctx.hi).select(
+        "item_id", "week_end", F.lit("additive").alias("predictor"), F.col("yhat").cast("double").alias("value"))
+    return rows.unionByName(additive).withColumn("run_at", F.current_timestamp())
+
+
+def own_forecast_winners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """From sale lines to the winner: train, forecast the prediction weeks, and compare last year's sales,
+    the additive model and the best tree predictor of each item by mean absolute error."""
+    ctx = Context(spark, data_dir)
+    return item_winners(ctx.panel, own_forecasts(ctx, models_dir))
+
+
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item trend + yearly seasonality + holiday-window forecast of the prediction
     weeks, fitted on the training weeks and rounded to whole units."""
@@ -293,5 +324,5 @@ FROM wk LEFT JOIN marks USING (epoch_week) GROUP BY week_end, epoch_week
 __all__ = [
     "build_feature_table", "kmeans_cluster", "gmm_cluster", "hac_cluster", "seasonal_cluster", "trend_cluster",
     "train_main", "train_by_cluster", "feature_importance", "model_registry", "model_routing",
-    "recursive_forecast", "additive_forecast", "CLUSTER_COLUMNS",
+    "recursive_forecast", "additive_forecast", "own_forecasts", "own_forecast_winners", "CLUSTER_COLUMNS",
 ]
