@@ -1,9 +1,12 @@
 """The corpus operators against brute-force versions, on small made-up texts with odd rows."""
 
 import hashlib
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -58,7 +61,7 @@ OPERATORS = {
     "known": language.in_known_language,
     "passages": substrings.without_repeats,
     "sketch": sketches.compare_with_edits,
-    "scoring": lambda d: domain_scoring.score(d, domain_scoring.fit(domain_scoring.with_target(d, d.select("doc_id")))),
+    "scoring": lambda d: domain_scoring.score(d, d.select("doc_id")),
 }
 WHOLE = {"exact", "mix", "near", "language", "passages", "sketch", "scoring"}
 
@@ -176,6 +179,30 @@ def test_languages_of_held_out_documents(spark):
     assert np.mean([truth[r.doc_id] == r.lang_pred for r in rows]) > 0.97
 
 
+def test_scores_use_every_word_and_pair(spark, docs, monkeypatch):
+    monkeypatch.setattr(domain_scoring, "CHUNK_BYTES", 20_000)
+    found = {i: re.findall(rb"[^\x20\x09-\x0d]+", (t or "").encode().lower()) for i, t in enumerate(texts())}
+    wanted = {0, 10, 11}
+    losses = {i: [] for i in found}
+    vocabulary = len({w for own in found.values() for w in own})
+    assert vocabulary > 1500
+    for members in (wanted, set(found)):
+        own = [w for i in members for w in found[i]]
+        pairs = [pair for i in members for pair in zip([None, *found[i]], found[i])]
+        word, first, pair = Counter(own), Counter(a for a, _ in pairs), Counter(pairs)
+        for i, w in found.items():
+            total = 0.0
+            for a, b in zip([None, *w], w):
+                share = 0.7 if first[a] else 0.0
+                total -= math.log(share * pair[a, b] / max(first[a], 1)
+                                  + (1 - share) * (word[b] + 1) / (len(own) + vocabulary))
+            losses[i].append(total / len(w) if w else None)
+    ids = spark.createDataFrame([(i,) for i in wanted], "doc_id int")
+    for r in domain_scoring.score(docs, ids).collect():
+        assert r.n_words == len(found[r.doc_id])
+        assert [r.target_loss, r.background_loss] == (pytest.approx(losses[r.doc_id]) if r.n_words else [None, None])
+
+
 def test_likeness_follows_containment():
     import pyarrow as pa
     words = [f"w{i}" for i in range(6000)]
