@@ -203,6 +203,17 @@ def test_scores_use_every_word_and_pair(spark, docs, monkeypatch):
         assert [r.target_loss, r.background_loss] == (pytest.approx(losses[r.doc_id]) if r.n_words else [None, None])
 
 
+def test_texts_in_other_languages_go(spark):
+    docs = language.documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).select("doc_id", "text", "lang")
+    other = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+             "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах."]
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(other)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.in_known_language(docs.union(more)).select("doc_id").collect()}
+    legible = {r.doc_id for r in docs.where(r"text RLIKE '\\p{L}'").select("doc_id").collect()}
+    assert kept == legible
+
+
 def test_likeness_follows_containment():
     import pyarrow as pa
     words = [f"w{i}" for i in range(6000)]

@@ -5,7 +5,8 @@ hashed byte trigrams tells the languages with a 1 from those with a 0; its
 weights are log ratios of trigram frequencies, counted over all labelled
 documents in one distributed pass.  A text's bit margins are compared with each
 codeword by their logistic loss, and the codeword with the smallest loss is the
-language.  When another codeword is nearly as close, the text is flagged.
+language.  When another codeword is nearly as close, the text is flagged.  A text far
+from every codeword is in a language that no label names.
 
 Defined results: a text without any letter, or null, is ``und`` with score 0; so
 is everything when no document has a label.  The label, source and id of a
@@ -32,6 +33,8 @@ UNKNOWN = "und"
 BUCKET_BITS = 15
 #: Margins are average log ratios per trigram; this many trigrams of evidence count as independent.
 EVIDENCE = 40.0
+#: Loss of a text whose trigrams say nothing; only a text that contradicts every codeword is farther.
+NO_EVIDENCE = math.log(2) + 1e-6
 _LETTER = re.compile(r"[^\W\d_]")
 # Trigrams see ASCII letters in lower case and the bytes of other scripts; all else is one gap.
 _SYMBOL = np.zeros(256, np.uint32)
@@ -120,13 +123,14 @@ def fit(docs: DataFrame) -> Coder:
     return Coder(languages, code, weights.astype(np.float32))
 
 
-def decode(coder: Coder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Language, score and ambiguity of every text of a column."""
+def decode(coder: Coder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score, ambiguity and distance (loss of the nearest codeword) of every text of a column."""
     n = len(texts)
+    distance = np.full(n, np.inf)
     names, scores, unsure = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n, bool)
     legible = np.array([t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()], bool)
     if not coder.languages or not legible.any():
-        return names, scores, unsure
+        return names, scores, unsure, distance
     buckets, offsets = _trigrams(texts)
     sums = np.zeros((n, coder.code.shape[1]))
     filled = np.flatnonzero(np.diff(offsets))
@@ -141,10 +145,11 @@ def decode(coder: Coder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
     share = odds.max(axis=1) / odds.sum(axis=1)
     names[legible] = np.array(coder.languages, object)[order[legible, 0]]
     scores[legible] = share[legible]
+    distance[legible] = loss.min(axis=1)[legible]
     if len(coder.languages) > 1:
         ranked = np.take_along_axis(loss, order, axis=1)
         unsure = legible & (ranked[:, 1] - ranked[:, 0] < 0.1)
-    return names, scores, unsure
+    return names, scores, unsure, distance
 
 
 def identify(docs: DataFrame, coder: Coder) -> DataFrame:
@@ -152,7 +157,7 @@ def identify(docs: DataFrame, coder: Coder) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                names, scores, unsure = decode(coder, part.column("text"))
+                names, scores, unsure, _ = decode(coder, part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("held_out"), pa.array(names, pa.string()), pa.array(scores),
                      pa.array(unsure)], ["doc_id", "held_out", "lang_pred", "score", "ambiguous"])
@@ -162,16 +167,37 @@ def identify(docs: DataFrame, coder: Coder) -> DataFrame:
         run, f"doc_id {kind}, held_out boolean, lang_pred string, score double, ambiguous boolean")
 
 
+def farthest_known(docs: DataFrame, coder: Coder) -> float:
+    """The largest distance of a labelled text that is recognised, or that of a text without evidence if larger."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = 0.0
+        for batch in batches:
+            for part in text_slices(batch):
+                names, _, _, distance = decode(coder, part.column("text"))
+                right = (names == part.column("lang").to_numpy(False)) & np.isfinite(distance)
+                most = max(most, distance[right].max(initial=0.0))
+        yield pa.RecordBatch.from_arrays([pa.array([most])], ["distance"])
+
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
+    return max(NO_EVIDENCE, known.mapInArrow(measure, "distance double").agg(F.max("distance")).first()[0] or 0.0)
+
+
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` written in one of the languages that its labels name; the rest has no letters."""
+    """The rows of ``docs`` written in one of the languages that its labels name.
+
+    The rest has no letters, or is farther from every codeword than any labelled
+    text that is recognised.  A single language has no other to differ from, so it
+    takes every text with letters.
+    """
     coder, at = fit(docs.where(~held_out())), docs.columns.index("text")
+    limit = farthest_known(docs, coder)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([batch.column(at)], ["text"])
-            names = [decode(coder, part.column("text"))[0] for part in text_slices(texts)]
-            if names:
-                yield batch.filter(pa.array(np.concatenate(names) != UNKNOWN))
+            distances = [decode(coder, part.column("text"))[3] for part in text_slices(texts)]
+            if distances:
+                yield batch.filter(pa.array(np.concatenate(distances) <= limit))
 
     return docs.mapInArrow(keep, docs.schema)
 
