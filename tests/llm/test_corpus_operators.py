@@ -243,4 +243,7 @@ def test_revisits(spark):
     got = {r.record_id: r for r in resolve(read_records(spark.createDataFrame(rows, "record string"))).collect()}
     assert [got[k].outcome for k in ("early", "c", "d", "e")] == ["missing", "resolved", "changed", "resolved"]
     assert got["c"].refers_to == "a" and got["c"].headers == {"etag": "1", "age": "9", "content-length": "3"}
-    assert got["e"].refers_to == "b" and got["e"].body_sha256 == hashlib.sha256(b"new").hexdigest() and len(got) == 7
+    assert got["e"].refers_to == "b" and got["e"].body == "new" and len(got) == 7
+    assert [got[k].body for k in ("a", "b", "c", "d", "early")] == ["old", "new", "old", None, None]
+    twice = resolve(read_records(spark.createDataFrame(rows + rows, "record string")))
+    assert twice.count() == 14 and twice.where("body = 'old'").count() == 4

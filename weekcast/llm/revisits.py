@@ -8,7 +8,7 @@ may update them.
 
 One url may hold a large part of an archive, so time is cut into slots: windows
 run inside a url and slot, and only the last full response of each slot is
-carried over to later slots.
+carried over to later slots.  The windows carry digests; bodies are joined afterwards.
 
 Defined results: a record without a url or date is never resolved, nor is a
 revisit before the first response; of responses at the same instant the one with
@@ -73,15 +73,16 @@ def resolve(records: DataFrame) -> DataFrame:
 
     Returns every record with canonical_url, outcome (full, resolved, changed: the
     validators differ, or missing: no earlier response), refers_to (the record
-    that has the body), status, headers, and the digest and length of the body.
+    that has the body), status, headers and body.  An unresolved revisit has no body.
     """
     full = F.col("kind") == "response"
+    digest = F.when(F.col("kind") != "revisit", F.sha2("body", 256))
     seen = records.select(
         "record_id", "kind", "captured_at", "status", "headers", canonical_url().alias("canonical_url"),
-        F.when(full, F.sha2("body", 256)).alias("body_sha256"), F.when(full, F.char_length("body")).alias("body_chars"),
+        digest.alias("digest"),
         F.floor(F.unix_timestamp("captured_at") / SLOT_SECONDS).alias("slot"))
     answer = F.when(full & F.col("captured_at").isNotNull() & F.col("canonical_url").isNotNull(), F.struct(
-        "captured_at", "record_id", "status", "headers", "body_sha256", "body_chars"))
+        "captured_at", "record_id", "status", "headers", "digest"))
     seen = seen.withColumn("answer", answer)
     # The last response of each slot, then of all earlier slots of the url.
     slots = seen.groupBy("canonical_url", "slot").agg(
@@ -111,8 +112,13 @@ def resolve(records: DataFrame) -> DataFrame:
     def pick(name: str) -> Column:
         return F.when(solved, F.col(f"base.{name}")).otherwise(F.col(name))
 
-    return joined.select(
+    light = joined.select(
         "record_id", "canonical_url", "captured_at", "outcome",
         F.when(solved, F.col("base.record_id")).when(F.col("outcome") == "full", F.col("record_id")).alias("refers_to"),
         pick("status").alias("status"), F.when(solved, merged).otherwise(own).alias("headers"),
-        pick("body_sha256").alias("body_sha256"), pick("body_chars").alias("body_chars"))
+        pick("digest").alias("digest"))
+    # Records may be repeated, so each body is there once; the digest tells records that share an id.
+    bodies = (records.select(F.coalesce("record_id", F.lit("")).alias("of_record"), digest.alias("of_digest"), "body")
+              .where("of_digest IS NOT NULL").groupBy("of_record", "of_digest").agg(F.first("body").alias("body")))
+    same = (F.coalesce("refers_to", F.lit("")) == F.col("of_record")) & (F.col("digest") == F.col("of_digest"))
+    return light.join(bodies.hint("merge"), same, "left").drop("digest", "of_record", "of_digest")
