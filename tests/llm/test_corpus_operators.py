@@ -232,6 +232,13 @@ def test_url_rules(spark):
     assert got[5][:3] == got[6][:3] == ("", "", None) and got[7] == ("b.com", "", None, "allow")
 
 
+def test_blocked_paths_leave_the_rest_of_a_host(spark):
+    urls = [f"http://a.net/{path}/{i}" for path, n in (("es", 4), ("en", 12)) for i in range(n)]
+    urls += [f"http://b.net/fr/{i}" for i in range(5)] + ["http://c.net/en/1"]
+    rows = url_reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert all((r.verdict == "block") == (r.rule is not None) for r in rows)
+
+
 def test_revisits(spark):
     def record(kind, name, time, headers, body="", url="http://A.com:80/x#top"):
         return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: {url}\r\n"

@@ -1,15 +1,15 @@
 """URL filter: explicit host and path rules, then an empirical-Bayes host reputation.
 
-Pages that a rule decides are labelled outcomes.  A host's share of blocked pages
-is shrunk towards its registered domain's, that towards its suffix's, and that
-towards the share of all labelled pages, each by a beta prior whose strength is
+Every page is an outcome: blocked by a rule, or not.  So a few blocked paths don't
+condemn the rest of a host.  A host's share of blocked pages is shrunk towards its registered domain's, that towards its suffix's, and that
+towards the share of all pages, each by a beta prior whose strength is
 estimated from how much the children of a level differ.  A page without a rule is
 blocked when the lower bound of its host's posterior exceeds one half: few
 outcomes never suffice.  A prior is never surer than the parent it comes from.
 
 Defined results: a null url, or one without ``://``, has an empty host and path,
-matches no rule and is judged by the overall share alone.  Repeated rows count
-as separate outcomes.  Without labelled pages everything is allowed.
+and matches no rule; such pages count as those of one host.  Repeated rows count
+as separate outcomes.  Where no rule blocks a page everything is allowed.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm.rows import pages
+from weekcast.llm.rows import pages, stored
 
 #: (rule, verdict); a rule is a host followed by the start of a path.
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -71,6 +71,8 @@ def _with_posteriors(counts: DataFrame) -> DataFrame:
                          F.expr("(1 - mean) * strength + node_seen - node_bad").alias("b")))
         level = (level.drop("parent_mean", "parent_pages", "a", "b").join(nodes, keys)
                  .withColumns({"parent_mean": F.expr("a / (a + b)"), "parent_pages": F.expr("a + b")}))
+        # Each level uses the one above several times; a stored table keeps the plan small.
+        level = stored(level, f"{name}-shares")
     return level.select("host", "a", "b")
 
 
@@ -85,7 +87,7 @@ def judge(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES, deviations:
         "fit", longest_rule(rules))
     labels = F.split("host", r"\.")
     counts = (
-        split.groupBy("host").agg(F.count_if(F.col("fit.verdict") == "block").alias("bad"), F.count("fit").alias("seen"))
+        split.groupBy("host").agg(F.count_if(F.col("fit.verdict") == "block").alias("bad"), F.count("host").alias("seen"))
         .withColumn("suffix", F.element_at(labels, -1))
         .withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."))
     )
