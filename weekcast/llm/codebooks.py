@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,12 +65,13 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, (part[np.arange(len(part)), at] + (parts * parts).sum(axis=1)).astype(np.int64)
 
 
-def _rows_by_entry(position: int, salt: int, parts: np.ndarray, entry: np.ndarray, old: int | None = None) -> Iterator[dict]:
-    """Members of one position as rows, one for each entry that has some."""
-    order = np.argsort(entry, kind="stable")
-    found, starts = np.unique(entry[order], return_index=True)
-    for e, own in zip(found.tolist(), np.split(parts[order], starts[1:])):
-        yield {"position": position, "entry": e, "salt": salt, "parts": own.tobytes(), "moved": old is not None and e != old}
+def _rows_by_entry(position: int, salt: int, parts: np.ndarray, entry: np.ndarray, old: np.ndarray) -> Iterator[dict]:
+    """Members of one position as rows: for each entry those that had it before and those that move to it."""
+    key = 2 * entry + (entry != old)
+    order = np.argsort(key, kind="stable")
+    found, starts = np.unique(key[order], return_index=True)
+    for k, own in zip(found.tolist(), np.split(parts[order], starts[1:])):
+        yield {"position": position, "entry": k // 2, "salt": salt, "parts": own.tobytes(), "moved": k % 2 == 1}
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
@@ -85,7 +87,7 @@ def placed(vectors: DataFrame, codebooks: np.ndarray, salts: int) -> DataFrame:
                 salt = hash(batch.column("vec_id")[0].as_py()) % salts
                 parts = as_parts(batch.column("embedding"), len(codebooks))
                 yield _batch([row for k, own in enumerate(parts)
-                              for row in _rows_by_entry(k, salt, own, nearest(own, codebooks[k])[0])])
+                              for row in _rows_by_entry(k, salt, own, at := nearest(own, codebooks[k])[0], at)])
     return vectors.select("vec_id", "embedding").mapInArrow(run, MEMBERS).repartition("position", "entry", "salt")
 
 
@@ -95,9 +97,15 @@ def reassigned(members: DataFrame, codebooks: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            owned = defaultdict(list)
             for row in batch.to_pylist():
-                parts, k = np.frombuffer(row["parts"], np.int64).reshape(-1, width), row["position"]
-                yield _batch(list(_rows_by_entry(k, row["salt"], parts, nearest(parts, codebooks[k])[0], row["entry"])))
+                parts = np.frombuffer(row["parts"], np.int64).reshape(-1, width)
+                owned[row["position"], row["salt"]].append((parts, np.full(len(parts), row["entry"])))
+            rows = []
+            for (position, salt), own in owned.items():
+                parts, old = (np.concatenate(column) for column in zip(*own))
+                rows += _rows_by_entry(position, salt, parts, nearest(parts, codebooks[position])[0], old)
+            yield _batch(rows)
     return members.mapInArrow(run, MEMBERS)
 
 
