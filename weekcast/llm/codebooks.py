@@ -86,8 +86,11 @@ def placed(vectors: DataFrame, codebooks: np.ndarray, salts: int) -> DataFrame:
             if batch.num_rows:
                 salt = hash(batch.column("vec_id")[0].as_py()) % salts
                 parts = as_parts(batch.column("embedding"), len(codebooks))
-                yield _batch([row for k, own in enumerate(parts)
-                              for row in _rows_by_entry(k, salt, own, at := nearest(own, codebooks[k])[0], at)])
+                rows = []
+                for k, parts in enumerate(as_parts(batch.column("embedding"), len(codebooks))):
+                    entry = nearest(parts, codebooks[k])[0]
+                    rows += _rows_by_entry(k, salt, parts, entry, entry)
+                yield _batch(rows)
     return vectors.select("vec_id", "embedding").mapInArrow(run, MEMBERS).repartition("position", "entry", "salt")
 
 
