@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.frames import data_dir
 from weekcast.models import training as tr
 from weekcast.models.additive import additive_forecast
-from weekcast.models.forecast import history_features, predict, read_trees
+from weekcast.models import store as ms
+from weekcast.models.forecast import history_features
 from weekcast.operators.quantiles import exact_quantiles
 from weekcast.plans import modeling
 
@@ -34,17 +35,16 @@ def test_cluster_labels_one_per_item_in_range(spark, small, job, col, lo, hi):
     assert pdf[col].nunique() >= 2
 
 
-def test_history_features_match_numpy():
+def test_history_features_match_numpy(spark):
     hist = [None] * 40 + [float(x) for x in [5, 1, 4, 4, 9, 2, 6, 0, 3, 8, 7, 1, 2]]
-    r = {k: v[0] for k, v in history_features(np.array([hist], dtype=float)).items()}
+    r = history_features(spark.createDataFrame([(hist,)], "hist array<double>")).first()
     vals = np.array([x for x in hist if x is not None])
     for n in (4, 13, 52):
         w = vals[-n:]
         assert math.isclose(r[f"roll_mean_{n}"], w.mean())
         assert math.isclose(r[f"roll_median_{n}"], float(np.median(w)))
         assert math.isclose(r[f"roll_std_{n}"], float(np.std(w, ddof=1)))
-        assert r[f"roll_min_{n}"] == w.min() and r[f"roll_max_{n}"] == w.max()
-    assert r["lag_1"] == 2.0 and r["lag_4"] == 8.0 and r["lag_13"] == 5.0 and np.isnan(r["lag_52"])
+    assert r["lag_1"] == 2.0 and r["lag_4"] == 8.0 and r["lag_13"] == 5.0 and r["lag_52"] is None
     assert r["build_4"] == round(2.0 / (8.0 + 1e-8), 2) and r["build_52"] == 0.0
 
 
@@ -55,20 +55,73 @@ def test_model_names_round_trip_and_reject_unknown():
         tr.parse_model_name("main_model_v2")
 
 
+@pytest.fixture(scope="module")
+def store(spark, small, tmp_path_factory):
+    """Saved models of the small tables.  Few rounds keep the tests short; nothing tested here depends on them."""
+    folder = str(tmp_path_factory.mktemp("store"))
+    full = tr.train_all
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tr, "train_all", lambda rows: full(rows, max_iter=4))
+        modeling.Context(spark, small).saved_run(folder)
+    return folder
+
+
 def test_registry_discovers_saved_models_and_rejects_strays(spark, small, tmp_path):
     rows = spark.createDataFrame([(float(i), float(i % 3), float(2 * i)) for i in range(40)], "lag_1 double, lag_4 double, sales double")
-    model = tr.regressor_pipeline(["lag_1", "lag_4"], "gbt~all~all", max_iter=3, weighted=False).fit(rows)
+    name, features, model = tr.train_one(rows, "all", max_iter=3)
     models_dir = str(tmp_path / "models")
-    tr.save_models({"gbt~all~all": (["lag_1", "lag_4"], model)}, models_dir)
+    tr.save_models({name: (features, model)}, models_dir)
     reg = tr.discover_models(spark, models_dir).collect()
     assert [(r["field"], r["value"]) for r in reg] == [("all", "all")]
-    loaded = tr.load_models(spark, models_dir)
-    assert loaded["gbt~all~all"][0] == ["lag_1", "lag_4"]
+    assert features == tr.load_models(spark, models_dir)[name][0] == ["lag_1", "lag_4"]
     (tmp_path / "models" / "notes").mkdir()
     with pytest.raises(ValueError):
         tr.discover_models(spark, models_dir)
 
 
+def test_saved_models_are_not_trained_again(spark, small, store, monkeypatch):
+    def trained(*_):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(tr, "train_all", trained)
+    registry = modeling.model_registry(spark, small, store).toPandas()
+    trained_rows = modeling.train_by_cluster(spark, small, store).toPandas()
+    assert set(registry["name"]) == set(trained_rows["name"]) and (trained_rows["train_rows"] > 0).all()
+    by_field = trained_rows.groupby("field")["train_rows"].sum()
+    assert by_field.nunique() == 1 and len(by_field) == 5  # every field divides all training rows
+
+    first = modeling.saved_model_forecast(spark, small, store).toPandas()
+    again = modeling.saved_model_forecast(spark, small, store).toPandas()
+    key = ["item_id", "week_end"]
+    assert first.sort_values(key).reset_index(drop=True).equals(again.sort_values(key).reset_index(drop=True))
+    assert first["gbm_all"].notna().all() and (first.select_dtypes(float).min() >= 0).all()
+    members = first[["gbm_all", "gbm_kmeans", "gbm_hac", "gbm_seasonal"]]
+    assert np.allclose(first["gbm_avg"], members.mean(axis=1, skipna=True))
+
+
+def test_each_row_is_scored_by_its_own_label_and_needs_all_features(spark, small, store):
+    from weekcast.models.forecast import item_histories, next_week, scored
+
+    ctx = modeling.Context(spark, small)
+    models = ms.load_run(spark, ms.complete_run(spark, store))
+    week = next_week(item_histories(ctx.features, models.labels, ctx.test_start))
+    got = {r["item_id"]: r for r in scored(week, models).collect()}
+    name = next(n for n in models.regressors if "cluster_hac_s" in n)
+    value = int(tr.parse_model_name(name)["value"])
+    own = week.where(F.col("cluster_hac_s") == value)
+    for r in models.regressors[name].transform(ms.typed_features(own, models)).withColumn("units", tr.forecast_units(name)).collect():
+        assert got[r["item_id"]]["gbm_hac"] == r["units"] and got[r["item_id"]]["cluster_hac_s"] == value
+    # The first week's features are those of the training table.
+    columns = ["lag_1", "lag_52", "roll_median_13", "roll_std_52", "build_4", "life_to_date", "is_high_outlier"]
+    table = ctx.features.where(F.col("epoch_week") == ctx.test_start).select("item_id", *columns).toPandas().set_index("item_id")
+    mine = week.select("item_id", *columns).toPandas().set_index("item_id").loc[table.index]
+    assert np.allclose(mine.astype(float), table.astype(float), equal_nan=True)
+    with pytest.raises(ValueError, match="lag_52"):
+        scored(week.drop("lag_52"), models)
+    # A label without a model gets no forecast of that kind.
+    assert scored(week.withColumn("cluster_hac_s", F.lit(99)), models).where("gbm_hac IS NOT NULL").count() == 0
+
+
 def test_train_main_and_importance(spark, small):
     row = modeling.train_main(spark, small).first()
     assert row["n_features"] == 17 and row["train_rows"] > 0 and row["train_rmse"] >= 0
@@ -77,19 +130,6 @@ def test_train_main_and_importance(spark, small):
     assert (imp["importance"].diff().dropna() <= 1e-12).all()
 
 
-def test_saved_trees_predict_like_the_spark_model(spark, tmp_path):
-    # Made-up rows: sales depend on a label without order and on one number.
-    rows = spark.range(400).selectExpr("cast(id % 37 as double) lag_1", "cast(id % 6 as int) cluster_hac_s", "cast(id as int) id")
-    rows = rows.withColumn("sales", F.when(F.col("cluster_hac_s").isin(1, 4), 30.0).otherwise(F.col("lag_1")))
-    name, features, model = tr.train_one(rows, "all", max_iter=5)
-    model.save(str(tmp_path / name))
-    got = model.transform(tr.prepared(rows, features)).withColumn("units", tr.forecast_units(name)).toPandas()
-    trees = read_trees(spark, str(tmp_path / name))
-    assert trees.labels.any() and (trees.threshold > 0).any()
-    columns = {f: got[f].to_numpy() for f in features}
-    assert np.allclose(predict(trees, columns, np.ones(len(got), bool)), got["units"])
-
-
 def test_exact_quantiles_of_distinct_values(spark):
     values = np.random.default_rng(2).normal(size=999)
     rows = spark.createDataFrame([(float(v), None if i % 3 else 7.0) for i, v in enumerate(values)], "x double, y double")
@@ -120,33 +160,42 @@ def test_additive_forecast_job_rows(spark, small):
     assert dict(fc.dtypes)["yhat"] == "bigint"
 
 
-def test_recursive_forecast_beats_last_year(spark, small):
-    fc = modeling.recursive_forecast(spark, small).toPandas()
+def test_recursive_forecast_beats_last_year(spark, small, store):
+    fc = modeling.recursive_forecast(spark, small, models_dir=store).toPandas()
     panel = modeling.Context(spark, small).panel.select("item_id", "epoch_week", "sales").toPandas()
     assert len(fc) == panel["item_id"].nunique() * fc["epoch_week"].nunique()
-    members = fc[["predict_all_sales", "predict_cluster_kmeans_fs_sales", "predict_cluster_hac_s_sales",
-                  "predict_cluster_seasonal_fs_sales"]]
-    assert np.allclose(fc["predict_avg_sales"], members.mean(axis=1, skipna=True))
-    assert fc["predict_all_sales"].notna().all() and (fc["predict_avg_sales"] >= 0).all()
     last_year = panel.assign(epoch_week=panel["epoch_week"] + 52)
     both = fc.merge(last_year, on=["item_id", "epoch_week"])
-    mae = (both["predict_avg_sales"] - both["actual_sales"]).abs().mean()
+    mae = (both["gbm_avg"] - both["actual_sales"]).abs().mean()
     assert mae < (both["sales"] - both["actual_sales"]).abs().mean()
 
 
-def test_own_forecasts_are_compared_with_last_year(spark, small):
+def test_own_forecasts_are_compared_with_last_year(spark, small, store):
+    won = modeling.own_forecast_contest(spark, small, store).toPandas().set_index("item_id")
     ctx = modeling.Context(spark, small)
-    # Small models keep the test short; the comparison doesn't depend on how good they are.
-    models_dir = modeling._models_dir(spark)
-    tr.save_models({tr.model_name("all", "all"): tr.train_one(ctx.training_rows(), "all", max_iter=3)[1:]}, models_dir)
-    rows = modeling.own_forecasts(ctx, models_dir).toPandas()
-    assert set(rows["predictor"]) == {"gbm_all", "gbm_avg", "additive"}
-    assert not rows.duplicated(["item_id", "week_end", "predictor"]).any() and (rows["value"] >= 0).all()
-
-    won = modeling.own_forecast_winners(spark, small, models_dir).toPandas().set_index("item_id")
-    sales = ctx.panel.select("item_id", "week_end", "sales").toPandas()
-    both = rows[rows["predictor"] == "additive"].merge(sales, on=["item_id", "week_end"])
-    mae = (both["value"] - both["sales"]).abs().groupby(both["item_id"]).mean()
-    assert np.allclose(won["mae_yhat"], mae.reindex(won.index))
-    errors = won[["mae_ly", "mae_yhat", "mae_lgbm"]]
-    assert (won["best_model"] == errors.idxmin(axis=1).str.removeprefix("mae_")).all()
+    trees = modeling.saved_model_forecast(spark, small, store).toPandas()
+    actual = ctx.panel.select("item_id", "epoch_week", "sales").toPandas()
+    both = trees.merge(actual, on=["item_id", "epoch_week"])
+    assert np.allclose(won["sum_sales"], both.groupby("item_id")["sales"].sum().reindex(won.index))
+    order = ["gbm_volume", "gbm_hac", "gbm_kmeans", "gbm_seasonal", "gbm_all"]
+    errors = both[order].sub(both["sales"], axis=0).abs().groupby(both["item_id"]).mean().reindex(won.index)
+    assert (won["best_tree"] == errors.idxmin(axis=1)).all() and np.allclose(won["mae_lgbm"], errors.min(axis=1))
+    models = won[["mae_ly", "mae_yhat", "mae_lgbm"]]
+    assert (won["best_model"] == models.idxmin(axis=1).str.removeprefix("mae_")).all()
+
+
+def test_routing_names_the_models_of_the_own_labels(spark, small):
+    routed = modeling.model_routing(spark, small).toPandas()
+    per_row = routed.groupby(["item_id", "week_end"])["field"].agg(["size", "nunique"])
+    assert (per_row["size"] == per_row["nunique"]).all() and per_row["size"].max() == 5
+    assert (routed.loc[routed["field"] == "all", "model"] == tr.model_name("all", "all")).all()
+    assert routed[routed["field"] != "all"].groupby(["item_id", "field"])["model"].nunique().max() == 1
+
+
+def test_feature_table_has_both_splits(spark, small):
+    table = modeling.build_feature_table(spark, small)
+    n = modeling.Context(spark, small).panel.count()
+    assert {r["split"]: r["count"] for r in table.groupBy("split").count().collect()} == {"tuning": n, "prediction": n}
+    assert table.where("cluster_kmeans_fs IS NULL OR holiday_flag IS NULL").count() == 0
+    ends = {r["split"]: r["end"] for r in table.where("partition = 1").groupBy("split").agg(F.max("epoch_week").alias("end")).collect()}
+    assert ends["tuning"] < ends["prediction"]

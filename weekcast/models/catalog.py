@@ -35,6 +35,12 @@ MODEL_FEATURES = {
 }
 CLUSTER_MODEL_FIELDS = ["cluster_kmeans_fs", "cluster_hac_s", "cluster_seasonal_fs", "cluster_volume_fs"]
 
+# Forecast column of the models of each field.
+PREDICTOR_OF_FIELD = {
+    "all": "gbm_all", "cluster_kmeans_fs": "gbm_kmeans", "cluster_hac_s": "gbm_hac",
+    "cluster_seasonal_fs": "gbm_seasonal", "cluster_volume_fs": "gbm_volume",
+}
+
 # Cluster models averaged with the main model into the ensemble forecast (volume models are
 # scored but left out of the average).
 ENSEMBLE_FIELDS = ["cluster_kmeans_fs", "cluster_hac_s", "cluster_seasonal_fs"]

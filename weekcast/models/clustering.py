@@ -27,7 +27,6 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,32 +43,38 @@ TREND_RAW = ["roll_mean_4", "roll_mean_13", "roll_mean_52", "roll_std_4", "roll_
 BINNED = sorted(set(KMEANS_BINS + GAUSSIAN_BINS + HAC_BINS))
 
 
+#: Rows of one partition of the points: small tables are clustered in one task a pass.
+POINT_ROWS = 250_000
+
+
 def item_inputs(features: DataFrame, train_end_col: str = "train_end", q: int = 5) -> DataFrame:
-    """One row per item with every clustering input, over rows with epoch <= train end.
+    """One row per item with the clustering inputs of the columns that ``features`` has,
+    over its rows with epoch <= train end.
 
-    ``bin_<c>``: mean quantile bin of ``c`` (edges over all rows, null as 0);
+    ``bin_<c>``: mean quantile bin of ``c`` (null as 0);
     ``mean_<c>``: mean of raw ``c``; ``volume``: mean sales of the 53 weeks
     ending at the end of training.
     """
-    filled = {f"_e_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in BINNED}
-    edges = exact_quantiles(features, filled, [i / q for i in range(q + 1)]).select(
-        *[F.array_distinct(c).alias(c) for c in filled])
-    df = attach(features, edges)
-    bins = {f"_b_{c}": ft.bin_by_edges(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), f"_e_{c}") for c in BINNED}
-    df = df.withColumns(bins)
     e, te = F.col("epoch_week"), F.col(train_end_col)
-    train = df.where(e <= te)
-    recent = (e >= te - 52)
-    return train.groupBy("item_id").agg(
-        *[F.avg(f"_b_{c}").alias(f"bin_{c}") for c in BINNED],
-        *[F.avg(c).alias(f"mean_{c}") for c in TREND_RAW + ["epoch_week_sin", "epoch_week_cos"]],
-        F.avg(F.when(recent, F.col("sales"))).alias("volume"),
+    train = features.where(e <= te)
+    binned = [c for c in BINNED if c in features.columns]
+    means = [c for c in TREND_RAW + ["epoch_week_sin", "epoch_week_cos"] if c in features.columns]
+    filled = {f"_e_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in binned}
+    edges = exact_quantiles(train, filled, [i / q for i in range(q + 1)]).select(
+        *[F.array_distinct(c).alias(c) for c in filled])
+    bins = {f"_b_{c}": ft.bin_by_edges(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), f"_e_{c}") for c in binned}
+    return attach(train, edges).withColumns(bins).groupBy("item_id").agg(
+        *[F.avg(f"_b_{c}").alias(f"bin_{c}") for c in binned],
+        *[F.avg(c).alias(f"mean_{c}") for c in means],
+        F.avg(F.when(e >= te - 52, F.col("sales"))).alias("volume"),
     )
 
 
-def _assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    filled = df.na.fill(0.0, subset=cols)
-    return VectorAssembler(inputCols=cols, outputCol=out).transform(filled)
+def _points(items: DataFrame, cols: list[str]) -> DataFrame:
+    """``item_id, features``, cached in few partitions and a fixed order, so that a fit can be repeated."""
+    filled = items.na.fill(0.0, subset=cols)
+    rows = VectorAssembler(inputCols=cols, outputCol="features").transform(filled).select("item_id", "features")
+    return rows.repartition(1 + items.count() // POINT_ROWS, "item_id").sortWithinPartitions("item_id").cache()
 
 
 def _renumber(labels: DataFrame, centers: list, col: str, start: int = 0) -> DataFrame:
@@ -97,15 +102,14 @@ def best_kmeans(points: DataFrame, k: int, seeds: int = 10, max_iter: int = 50,
 
 
 def kmeans_labels(items: DataFrame, cols: list[str], out: str, k: int = 5, seeds: int = 10) -> DataFrame:
-    pts = _assemble(items, cols).select("item_id", "features").cache()
-    pts.count()
+    pts = _points(items, cols)
     model = best_kmeans(pts, k, seeds)
     labels = _renumber(model.transform(pts).select("item_id", "prediction"), model.clusterCenters(), out)
     return labels
 
 
 def gaussian_labels(items: DataFrame, cols: list[str], out: str, k: int = 5, seed: int = 42) -> DataFrame:
-    pts = _assemble(items, cols).select("item_id", "features").cache()
+    pts = _points(items, cols)
     model = GaussianMixture(k=k, seed=seed, featuresCol="features").fit(pts)
     means = [g.mean.toArray() for g in model.gaussians]
     return _renumber(model.transform(pts).select("item_id", "prediction"), means, out)
@@ -150,7 +154,7 @@ def ward_labels(items: DataFrame, cols: list[str], out: str, k: int = 5, micro:
                 seed: int = 42) -> DataFrame:
     """Ward hierarchical clustering cut to ``k`` clusters, labels 1..k."""
     spark: SparkSession = items.sparkSession
-    pts = _assemble(items, cols).select("item_id", "features").cache()
+    pts = _points(items, cols)
     km = KMeans(k=micro, seed=seed, maxIter=50, featuresCol="features").fit(pts)
     assigned = km.transform(pts).select("item_id", F.col("prediction").alias("micro"))
     counts = {r["micro"]: r["count"] for r in assigned.groupBy("micro").count().collect()}
@@ -190,8 +194,7 @@ def trend_inputs(items: DataFrame) -> DataFrame:
 def trend_labels(items: DataFrame, out: str, k: int = 5, seeds: int = 10) -> DataFrame:
     # One small row per item; checkpointed so the k-means iterations do not re-plan the statistics.
     scaled = trend_inputs(items).checkpoint()
-    pts = _assemble(scaled, TREND_COLUMNS).select("item_id", "features").cache()
-    pts.count()
+    pts = _points(scaled, TREND_COLUMNS)
     model = best_kmeans(pts, k, seeds)
     return _renumber(model.transform(pts).select("item_id", "prediction"), model.clusterCenters(), out)
 
@@ -205,17 +208,20 @@ def all_cluster_labels(features: DataFrame, train_end_col: str = "train_end", k:
     """Six cluster labels per item: k-means, Gaussian mixture, Ward, seasonal, trend, volume."""
     # One row per item, checkpointed: six clusterings plan on it.
     items = item_inputs(features, train_end_col).checkpoint()
-    km = kmeans_labels(items, [f"bin_{c}" for c in KMEANS_BINS], "cluster_kmeans_fs", k, seeds)
-    gm = gaussian_labels(items, [f"bin_{c}" for c in GAUSSIAN_BINS], "cluster_gaussian_f", k)
-    hac_items = items.select("item_id", *[f"bin_{c}" for c in HAC_BINS], "mean_epoch_week_sin", "mean_epoch_week_cos")
-    hac = ward_labels(hac_items, [f"bin_{c}" for c in HAC_BINS] + ["mean_epoch_week_sin", "mean_epoch_week_cos"],
-                      "cluster_hac_s", k)
-    mv = month_vectors(features, train_end_col)
-    month_cols = [c for c in mv.columns if c != "item_id"]
-    seasonal = kmeans_labels(mv, month_cols, "cluster_seasonal_fs", k, 1)
-    trend = trend_labels(items, "cluster_trend_f", k, seeds)
-    vol = volume_labels(items)
+    months = month_vectors(features, train_end_col).checkpoint()
+    hac_cols = [f"bin_{c}" for c in HAC_BINS] + ["mean_epoch_week_sin", "mean_epoch_week_cos"]
+    fits = [
+        lambda: kmeans_labels(items, [f"bin_{c}" for c in KMEANS_BINS], "cluster_kmeans_fs", k, seeds),
+        lambda: gaussian_labels(items, [f"bin_{c}" for c in GAUSSIAN_BINS], "cluster_gaussian_f", k),
+        lambda: ward_labels(items.select("item_id", *hac_cols), hac_cols, "cluster_hac_s", k),
+        lambda: kmeans_labels(months, [c for c in months.columns if c != "item_id"], "cluster_seasonal_fs", k, 1),
+        lambda: trend_labels(items, "cluster_trend_f", k, seeds),
+        lambda: volume_labels(items),
+    ]
+    # The clusterings don't depend on each other; their jobs on item rows run side by side.
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        found = list(pool.map(lambda fit: fit(), fits))
     out = items.select("item_id")
-    for lab in (km, gm, hac, seasonal, trend, vol):
-        out = out.join(lab, "item_id", "left")
+    for labels in found:
+        out = out.join(labels, "item_id", "left")
     return out

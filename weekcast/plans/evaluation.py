@@ -134,10 +134,18 @@ def _contest(errors: DataFrame) -> DataFrame:
     return out.withColumn("best_model", win["name"])
 
 
-def item_winners(panel: DataFrame, current: DataFrame) -> DataFrame:
-    """Per item MAE of last year, the additive model and the best tree predictor among the ``current``
-    forecasts (one row per item, week and predictor), with the winner."""
-    return _contest(_item_errors(evaluation_frame(ft.add_last_year(panel), wide_forecasts(current))))
+def merged_forecasts(panel: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Panel rows that ``submissions`` forecast, with sales, last year's sales and each predictor's current forecast."""
+    return evaluation_frame(ft.add_last_year(panel), wide_forecasts(current_forecasts(submissions)))
+
+
+def item_contest(merged: DataFrame) -> DataFrame:
+    """Per item the sum of its sales, the mean absolute error of last year, the additive model and the best tree
+    predictor (named), and the winner."""
+    errors = _with_best_tree(_item_errors(merged))
+    won = _contest(errors)
+    return errors.select("item_id", "sum_sales", F.col("_best.name").alias("best_tree")).join(won, "item_id").select(
+        "item_id", "sum_sales", "mae_ly", "mae_yhat", "best_tree", "mae_lgbm", "best_model")
 
 
 def mae_by_item(spark: SparkSession, data_dir: str) -> DataFrame:

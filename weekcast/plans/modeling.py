@@ -12,22 +12,19 @@ from weekcast.models import clustering as cl
 from weekcast.models import training as tr
 from weekcast.models.additive import HOLIDAYS, holiday_calendar as calendar_of_years, holiday_weeks as weeks_of_calendar
 from weekcast.models.additive import additive_forecast as additive_model
-from weekcast.models.catalog import CLUSTER_COLUMNS, CLUSTER_MODEL_FIELDS
+from weekcast.models import store as ms
+from weekcast.models.catalog import CLUSTER_COLUMNS, CLUSTER_MODEL_FIELDS, FULL_FEATURES
 from weekcast.models.feature_table import base_features
-from weekcast.models.forecast import load_trees
+from weekcast.models.forecast import FORECASTS, item_histories
 from weekcast.models.forecast import recursive_forecast as recursive_model
 from weekcast.plans import common
-from weekcast.plans.evaluation import item_winners
+from weekcast.plans.evaluation import item_contest, merged_forecasts
 from weekcast.session import new_output_dir, shared_dir
 from weekcast.sources import sinks
 
 TRAIN_END = "_train_end"
-# Prediction columns of the tree forecast and their predictor names in the forecast table.
-PREDICTOR_OF_COLUMN = {
-    "predict_all_sales": "gbm_all", "predict_cluster_kmeans_fs_sales": "gbm_kmeans",
-    "predict_cluster_hac_s_sales": "gbm_hac", "predict_cluster_seasonal_fs_sales": "gbm_seasonal",
-    "predict_cluster_volume_fs_sales": "gbm_volume", "predict_avg_sales": "gbm_avg",
-}
+#: Rows of one partition of a training table: small tables are fitted in one task a pass.
+FIT_ROWS = 250_000
 
 
 class Context:
@@ -47,7 +44,6 @@ class Context:
         self.train_end = self.bounds["train_end" if flavour == "prediction" else "tune_train_end"]
         self.test_start = self.train_end + 1
         self._base = shared.base if shared else None
-        self._items = None
         self._labels = None
         shared_dir(spark)
 
@@ -64,12 +60,12 @@ class Context:
         part = F.when(F.col("epoch_week") <= self.train_end, 1).otherwise(2)
         return self.base.withColumns({"partition": part, TRAIN_END: F.lit(self.train_end)})
 
-    @property
-    def items(self) -> DataFrame:
-        if self._items is None:
-            # One row per item, checkpointed: the clusterings plan on it many times.
-            self._items = cl.item_inputs(self.features, TRAIN_END).checkpoint()
-        return self._items
+    def items(self, inputs: list[str]) -> DataFrame:
+        """One row per item with the clustering inputs of the feature columns ``inputs``; other features aren't computed."""
+        columns = ["item_id", "epoch_week", "sales", *inputs]
+        train = base_features(self.panel, self.train_end).where(F.col("epoch_week") <= self.train_end).select(*columns)
+        stored = sinks.write_parquet(train, new_output_dir(self.spark, "cluster_inputs"))
+        return cl.item_inputs(stored.withColumn(TRAIN_END, F.lit(self.train_end)), TRAIN_END).checkpoint()
 
     def labels(self) -> DataFrame:
         if self._labels is None:
@@ -81,8 +77,22 @@ class Context:
         return self.features.join(self.labels(), "item_id", "left")
 
     def training_rows(self) -> DataFrame:
-        """Training weeks with clusters, checkpointed: every model fit reads them."""
-        return self.with_clusters().where(F.col("epoch_week") <= self.train_end).checkpoint()
+        """The models' columns of the training weeks, stored in few partitions and a fixed order:
+        every boosting round of every model reads them."""
+        columns = ["item_id", "epoch_week", "sales", *FULL_FEATURES]
+        rows = self.features.drop(*CLUSTER_COLUMNS).where(F.col("epoch_week") <= self.train_end)
+        parts = 1 + rows.count() // FIT_ROWS
+        rows = rows.join(self.labels(), "item_id", "left").select(*columns).repartition(parts, "item_id")
+        return rows.sortWithinPartitions("item_id", "epoch_week").checkpoint()
+
+    def saved_run(self, store: str) -> str:
+        """The training run of ``store``; if it has none, the models are trained and saved first."""
+        run = ms.complete_run(self.spark, store)
+        if run is None:
+            train = self.training_rows()
+            ms.save_run(store, self.labels(), tr.train_all(train), dict(train.dtypes))
+            run = ms.complete_run(self.spark, store)
+        return run
 
     def per_week(self, labels: DataFrame, col: str) -> DataFrame:
         """Item labels joined to all of the item's panel weeks."""
@@ -106,7 +116,7 @@ def kmeans_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (5 clusters, best of 10 starts) of items on mean quantile bins of seven
     lag and rolling-mean features; label on every item week."""
     ctx = Context(spark, data_dir)
-    lab = cl.kmeans_labels(ctx.items, [f"bin_{c}" for c in cl.KMEANS_BINS], "cluster_kmeans_fs", 5, 10)
+    lab = cl.kmeans_labels(ctx.items(cl.KMEANS_BINS), [f"bin_{c}" for c in cl.KMEANS_BINS], "cluster_kmeans_fs", 5, 10)
     return ctx.per_week(lab, "cluster_kmeans_fs")
 
 
@@ -114,7 +124,7 @@ def gmm_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian mixture (5 components) of items on mean quantile bins of lag and
     rolling-std features; label on every item week."""
     ctx = Context(spark, data_dir)
-    lab = cl.gaussian_labels(ctx.items, [f"bin_{c}" for c in cl.GAUSSIAN_BINS], "cluster_gaussian_f", 5)
+    lab = cl.gaussian_labels(ctx.items(cl.GAUSSIAN_BINS), [f"bin_{c}" for c in cl.GAUSSIAN_BINS], "cluster_gaussian_f", 5)
     return ctx.per_week(lab, "cluster_gaussian_f")
 
 
@@ -123,14 +133,14 @@ def hac_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     plus mean seasonal phase; label on every item week."""
     ctx = Context(spark, data_dir)
     cols = [f"bin_{c}" for c in cl.HAC_BINS] + ["mean_epoch_week_sin", "mean_epoch_week_cos"]
-    lab = cl.ward_labels(ctx.items.select("item_id", *cols), cols, "cluster_hac_s", 5)
+    lab = cl.ward_labels(ctx.items([*cl.HAC_BINS, "epoch_week_sin", "epoch_week_cos"]).select("item_id", *cols), cols, "cluster_hac_s", 5)
     return ctx.per_week(lab, "cluster_hac_s")
 
 
 def seasonal_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (5) of items on their monthly training sales; label on every item week."""
     ctx = Context(spark, data_dir)
-    mv = cl.month_vectors(ctx.features, TRAIN_END)
+    mv = cl.month_vectors(ctx.panel.withColumn(TRAIN_END, F.lit(ctx.train_end)), TRAIN_END)
     lab = cl.kmeans_labels(mv, [c for c in mv.columns if c != "item_id"], "cluster_seasonal_fs", 5, 1)
     return ctx.per_week(lab, "cluster_seasonal_fs")
 
@@ -139,7 +149,7 @@ def trend_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (5) of items on standardised mean rolling means and stds after mean
     imputation; label on every item week."""
     ctx = Context(spark, data_dir)
-    return ctx.per_week(cl.trend_labels(ctx.items, "cluster_trend_f", 5, 10), "cluster_trend_f")
+    return ctx.per_week(cl.trend_labels(ctx.items(cl.TREND_RAW), "cluster_trend_f", 5, 10), "cluster_trend_f")
 
 
 def _models_dir(spark: SparkSession) -> str:
@@ -162,22 +172,25 @@ def train_main(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(len(features)).alias("n_features"), "train_rows", "train_rmse")
 
 
-def train_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_by_cluster(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Train one regressor per value of each of the four cluster fields (each without its
-    own field, with per-row weights) and the main model; save them all; returns one row
-    per model with its feature count, row weight and training rows."""
+    own field, with per-row weights) and the main model, and save them; returns one row
+    per saved model with its feature count, row weight and training rows.
+
+    Models that are saved already aren't trained again.
+    """
     ctx = Context(spark, data_dir)
-    train = ctx.training_rows().cache()
-    models = tr.train_all(train)
-    models_dir = _models_dir(spark)
-    tr.save_models(models, models_dir)
-    counts = train.select(F.explode(F.array(*[
+    run = ctx.saved_run(models_dir or ms.store_of_table(spark, data_dir))
+    saved = ms.load_run(spark, run)
+    weeks = ctx.train_end - ctx.lo + 1
+    counts = saved.labels.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in CLUSTER_MODEL_FIELDS
-    ] + [F.struct(F.lit("all").alias("field"), F.lit("all").alias("value"))])).alias("fv")).groupBy("fv.field", "fv.value").count()
-    rows = [(n, tr.parse_model_name(n)["field"], tr.parse_model_name(n)["value"], len(f), tr.row_weight(f))
-            for n, (f, _) in sorted(models.items())]
+    ] + [F.struct(F.lit("all").alias("field"), F.lit("all").alias("value"))])).alias("fv")).groupBy("fv.field", "fv.value").agg(
+        (F.count("*") * weeks).alias("train_rows"))
+    rows = [(n, tr.parse_model_name(n)["field"], tr.parse_model_name(n)["value"], len(f), tr.row_weight([x for x, _ in f]))
+            for n, f in sorted(saved.features.items())]
     reg = spark.createDataFrame(rows, "name string, field string, value string, n_features int, row_weight double")
-    return reg.join(F.broadcast(counts.withColumnRenamed("count", "train_rows")), ["field", "value"], "left").select(
+    return reg.join(F.broadcast(counts), ["field", "value"], "left").select(
         "name", "field", "value", "n_features", "row_weight", "train_rows")
 
 
@@ -188,14 +201,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.importance_table(spark, features, model)
 
 
-def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the main and cluster models as ``prefix~field~value`` folders, then
-    discover them from the models folder (unknown names are rejected)."""
-    ctx = Context(spark, data_dir)
-    models = tr.train_all(ctx.training_rows())
-    models_dir = _models_dir(spark)
-    tr.save_models(models, models_dir)
-    return tr.discover_models(spark, models_dir)
+def model_registry(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Discover the saved main and cluster models (``prefix~field~value`` folders, any other name is
+    rejected); they are trained and saved if there are none."""
+    run = Context(spark, data_dir).saved_run(models_dir or ms.store_of_table(spark, data_dir))
+    return tr.discover_models(spark, os.path.join(run, ms.REGRESSORS))
 
 
 def model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,12 +226,12 @@ def model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return main.unionByName(cluster)
 
 
-def _tree_forecast(ctx: Context, end: int, models_dir: str | None) -> DataFrame:
-    """Tree forecasts up to ``end`` by the models of ``models_dir``; without one they are trained and saved first."""
-    if models_dir is None:
-        models_dir = _models_dir(ctx.spark)
-        tr.save_models(tr.train_all(ctx.training_rows()), models_dir)
-    return recursive_model(ctx.with_clusters(), load_trees(ctx.spark, models_dir), ctx.test_start, end)
+def _tree_forecast(ctx: Context, store: str, weeks: int | None = None) -> DataFrame:
+    """Forecasts of the weeks after training (all, or the first ``weeks``) by the models saved in ``store``."""
+    models = ms.load_run(ctx.spark, ctx.saved_run(store))
+    items = item_histories(ctx.features, models.labels, ctx.test_start)
+    left = ctx.hi - ctx.train_end
+    return recursive_model(items, models, left if weeks is None else min(left, weeks))
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None = None,
@@ -230,32 +240,48 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None =
     rolling stats and builds from its own earlier predictions, scoring the main and
     cluster models and averaging; joined to the actual sales of those weeks.
 
-    The models are read from ``models_dir``; without one they are trained and saved first.
+    The models are those saved in ``models_dir`` (by default the store of the sale lines);
+    they are trained and saved if there are none.
     """
     ctx = Context(spark, data_dir)
-    end = ctx.hi if horizon is None else min(ctx.hi, ctx.test_start + horizon - 1)
-    fc = _tree_forecast(ctx, end, models_dir)
+    fc = _tree_forecast(ctx, models_dir or ms.store_of_table(spark, data_dir), horizon)
     actual = ctx.panel.select("item_id", "epoch_week", F.col("sales").alias("actual_sales"))
     return fc.join(actual, ["item_id", "epoch_week"], "left")
 
 
-def own_forecasts(ctx: Context, models_dir: str | None = None) -> DataFrame:
-    """This library's tree and additive forecasts of the prediction weeks as forecast rows:
-    ``item_id, week_end, predictor, value, run_at``, ready to be merged into the current forecasts."""
-    trees = _tree_forecast(ctx, ctx.hi, models_dir).select(
-        "item_id", "week_end", *[F.col(column).alias(name) for column, name in PREDICTOR_OF_COLUMN.items()])
-    names = list(PREDICTOR_OF_COLUMN.values())
-    rows = trees.unpivot(["item_id", "week_end"], names, "predictor", "value").where("value IS NOT NULL")
+def saved_model_forecast(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Forecast the prediction weeks with the saved models, one column for each, and store the table.
+
+    An item whose label has no model gets no forecast of that kind.  The saved features are applied by name and type;
+    a missing one is an error.
+    """
+    fc = _tree_forecast(Context(spark, data_dir), models_dir or ms.store_of_table(spark, data_dir))
+    return sinks.write_parquet(fc.select("item_id", "week_end", "epoch_week", *FORECASTS), new_output_dir(spark, "forecast"))
+
+
+def own_forecasts(ctx: Context, store: str) -> DataFrame:
+    """This library's tree and additive forecasts of the prediction weeks in the columns of the forecast
+    submissions, stored as a table that can be submitted."""
+    trees = _tree_forecast(ctx, store).unpivot(["item_id", "week_end"], FORECASTS, "predictor", "value").where("value IS NOT NULL")
     additive = additive_model(ctx.panel, ctx.lo, ctx.train_end, ctx.test_start, ctx.hi).select(
         "item_id", "week_end", F.lit("additive").alias("predictor"), F.col("yhat").cast("double").alias("value"))
-    return rows.unionByName(additive).withColumn("run_at", F.current_timestamp())
+    rows = trees.unionByName(additive).withColumn("run_at", F.current_timestamp().cast("timestamp_ntz"))
+    key = F.xxhash64("item_id", "week_end", "predictor", "run_at")
+    rows = rows.select(key.alias("sub_id"), F.col("item_id").alias("item_code"), "week_end", "predictor", "value", "run_at")
+    return sinks.write_parquet(rows, new_output_dir(ctx.spark, "own_submissions"))
 
 
-def own_forecast_winners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
-    """From sale lines to the winner: train, forecast the prediction weeks, and compare last year's sales,
-    the additive model and the best tree predictor of each item by mean absolute error."""
+def own_forecast_contest(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """From sale lines to the winner of each item: forecast the prediction weeks with the tree and additive
+    models and compare them with last year's sales by mean absolute error.
+
+    The forecasts are stored as submissions and the comparison reads that table, as it would those of
+    another team; the merged table of sales and forecasts is stored too.
+    """
     ctx = Context(spark, data_dir)
-    return item_winners(ctx.panel, own_forecasts(ctx, models_dir))
+    submitted = own_forecasts(ctx, models_dir or ms.store_of_table(spark, data_dir))
+    merged = sinks.write_parquet(merged_forecasts(ctx.panel, submitted), new_output_dir(spark, "own_merged"))
+    return item_contest(merged)
 
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,5 +350,5 @@ FROM wk LEFT JOIN marks USING (epoch_week) GROUP BY week_end, epoch_week
 __all__ = [
     "build_feature_table", "kmeans_cluster", "gmm_cluster", "hac_cluster", "seasonal_cluster", "trend_cluster",
     "train_main", "train_by_cluster", "feature_importance", "model_registry", "model_routing",
-    "recursive_forecast", "additive_forecast", "own_forecasts", "own_forecast_winners", "CLUSTER_COLUMNS",
+    "recursive_forecast", "saved_model_forecast", "additive_forecast", "own_forecasts", "own_forecast_contest", "CLUSTER_COLUMNS",
 ]
