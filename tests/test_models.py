@@ -50,7 +50,7 @@ def test_history_features_match_numpy(spark):
 
 def test_model_names_round_trip_and_reject_unknown():
     assert tr.parse_model_name(tr.model_name("cluster_hac_s", 3)) == {
-        "prefix": "gbt", "field": "cluster_hac_s", "value": "3"}
+        "prefix": "trees", "field": "cluster_hac_s", "value": "3"}
     with pytest.raises(ValueError):
         tr.parse_model_name("main_model_v2")
 
@@ -61,7 +61,7 @@ def store(spark, small, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("store"))
     full = tr.train_all
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tr, "train_all", lambda rows: full(rows, max_iter=4))
+        patch.setattr(tr, "train_all", lambda rows: full(rows, max_iter=20))
         modeling.Context(spark, small).saved_run(folder)
     return folder
 
@@ -90,8 +90,8 @@ def test_saved_models_are_not_trained_again(spark, small, store, monkeypatch):
     by_field = trained_rows.groupby("field")["train_rows"].sum()
     assert by_field.nunique() == 1 and len(by_field) == 5  # every field divides all training rows
 
-    first = modeling.saved_model_forecast(spark, small, store).toPandas()
-    again = modeling.saved_model_forecast(spark, small, store).toPandas()
+    first = modeling.saved_model_forecast(spark, small, store, 4).toPandas()
+    again = modeling.saved_model_forecast(spark, small, store, 4).toPandas()
     key = ["item_id", "week_end"]
     assert first.sort_values(key).reset_index(drop=True).equals(again.sort_values(key).reset_index(drop=True))
     assert first["gbm_all"].notna().all() and (first.select_dtypes(float).min() >= 0).all()
@@ -161,7 +161,7 @@ def test_additive_forecast_job_rows(spark, small):
 
 
 def test_recursive_forecast_beats_last_year(spark, small, store):
-    fc = modeling.recursive_forecast(spark, small, models_dir=store).toPandas()
+    fc = modeling.recursive_forecast(spark, small, 8, store).toPandas()
     panel = modeling.Context(spark, small).panel.select("item_id", "epoch_week", "sales").toPandas()
     assert len(fc) == panel["item_id"].nunique() * fc["epoch_week"].nunique()
     last_year = panel.assign(epoch_week=panel["epoch_week"] + 52)
@@ -171,9 +171,9 @@ def test_recursive_forecast_beats_last_year(spark, small, store):
 
 
 def test_own_forecasts_are_compared_with_last_year(spark, small, store):
-    won = modeling.own_forecast_contest(spark, small, store).toPandas().set_index("item_id")
+    won = modeling.own_forecast_contest(spark, small, store, 4).toPandas().set_index("item_id")
     ctx = modeling.Context(spark, small)
-    trees = modeling.saved_model_forecast(spark, small, store).toPandas()
+    trees = modeling.saved_model_forecast(spark, small, store, 4).toPandas()
     actual = ctx.panel.select("item_id", "epoch_week", "sales").toPandas()
     both = trees.merge(actual, on=["item_id", "epoch_week"])
     assert np.allclose(won["sum_sales"], both.groupby("item_id")["sales"].sum().reindex(won.index))

@@ -249,21 +249,23 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int | None =
     return fc.join(actual, ["item_id", "epoch_week"], "left")
 
 
-def saved_model_forecast(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
-    """Forecast the prediction weeks with the saved models, one column for each, and store the table.
+def saved_model_forecast(spark: SparkSession, data_dir: str, models_dir: str | None = None,
+                         horizon: int | None = None) -> DataFrame:
+    """Forecast the prediction weeks (or the first ``horizon`` of them) with the saved models, one column for each, and store the table.
 
     An item whose label has no model gets no forecast of that kind.  The saved features are applied by name and type;
     a missing one is an error.
     """
-    fc = _tree_forecast(Context(spark, data_dir), models_dir or ms.store_of_table(spark, data_dir))
+    fc = _tree_forecast(Context(spark, data_dir), models_dir or ms.store_of_table(spark, data_dir), horizon)
     return sinks.write_parquet(fc.select("item_id", "week_end", "epoch_week", *FORECASTS), new_output_dir(spark, "forecast"))
 
 
-def own_forecasts(ctx: Context, store: str) -> DataFrame:
+def own_forecasts(ctx: Context, store: str, horizon: int | None = None) -> DataFrame:
     """This library's tree and additive forecasts of the prediction weeks in the columns of the forecast
     submissions, stored as a table that can be submitted."""
-    trees = _tree_forecast(ctx, store).unpivot(["item_id", "week_end"], FORECASTS, "predictor", "value").where("value IS NOT NULL")
-    additive = additive_model(ctx.panel, ctx.lo, ctx.train_end, ctx.test_start, ctx.hi).select(
+    end = ctx.hi if horizon is None else min(ctx.hi, ctx.train_end + horizon)
+    trees = _tree_forecast(ctx, store, horizon).unpivot(["item_id", "week_end"], FORECASTS, "predictor", "value").where("value IS NOT NULL")
+    additive = additive_model(ctx.panel, ctx.lo, ctx.train_end, ctx.test_start, end).select(
         "item_id", "week_end", F.lit("additive").alias("predictor"), F.col("yhat").cast("double").alias("value"))
     rows = trees.unionByName(additive).withColumn("run_at", F.current_timestamp().cast("timestamp_ntz"))
     key = F.xxhash64("item_id", "week_end", "predictor", "run_at")
@@ -271,7 +273,8 @@ def own_forecasts(ctx: Context, store: str) -> DataFrame:
     return sinks.write_parquet(rows, new_output_dir(ctx.spark, "own_submissions"))
 
 
-def own_forecast_contest(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+def own_forecast_contest(spark: SparkSession, data_dir: str, models_dir: str | None = None,
+                         horizon: int | None = None) -> DataFrame:
     """From sale lines to the winner of each item: forecast the prediction weeks with the tree and additive
     models and compare them with last year's sales by mean absolute error.
 
@@ -279,7 +282,7 @@ def own_forecast_contest(spark: SparkSession, data_dir: str, models_dir: str | N
     another team; the merged table of sales and forecasts is stored too.
     """
     ctx = Context(spark, data_dir)
-    submitted = own_forecasts(ctx, models_dir or ms.store_of_table(spark, data_dir))
+    submitted = own_forecasts(ctx, models_dir or ms.store_of_table(spark, data_dir), horizon)
     merged = sinks.write_parquet(merged_forecasts(ctx.panel, submitted), new_output_dir(spark, "own_merged"))
     return item_contest(merged)
 
