@@ -33,7 +33,7 @@ def texts():
     passage = [word() for _ in range(70)]
     out = [" ".join(base), " ".join(near), "\n".join(base), " ".join(base[:90]), None, "", "  ", "12 34", "Word", "word"]
     out += [" ".join([word() for _ in range(20)] + passage + [word() for _ in range(k)]) for k in (0, 7, 31, 40)]
-    out += [" ".join(word() for _ in range(9000)), "Ein été J̌ ΣΣ, it's 2048!"]
+    out += [" ".join(word() for _ in range(9000)), "Ein été J̌ ΣΣ, it's 2048!", "An <|EndOfText|> and <|endoftext|> inside"]
     return out
 
 
@@ -84,6 +84,12 @@ def test_exact_copies_and_a_second_batch(spark, docs, repeated):
             assert rows[i].keep_id == min(members)[1] and rows[i].group_size == len(members)
             assert rows[i].text_sha256 == hashlib.sha256(same.encode()).hexdigest()
     assert not exact_dedup.deduplicate(docs, index).where("kept").count()
+    # A batch that is run again under its name decides as before; the same texts in another batch are copies.
+    index = exact_dedup.new_index(spark)
+    first, again = (sorted(map(tuple, exact_dedup.deduplicate(docs, index, "monday").collect()), key=str) for _ in range(2))
+    assert first == again and spark.table(index).count() == len(groups)
+    assert exact_dedup.without_copies(docs, index, "monday").count() == len(groups)
+    assert not exact_dedup.without_copies(docs, index, "tuesday").count()
     assert exact_dedup.without_copies(repeated, exact_dedup.new_index(spark)).count() == len(groups)
 
 
@@ -187,10 +193,11 @@ def test_scores_use_every_word_and_pair(spark, docs, monkeypatch):
     vocabulary = len({w for own in found.values() for w in own})
     assert vocabulary > 1500
     for members in (wanted, set(found)):
-        own = [w for i in members for w in found[i]]
-        pairs = [pair for i in members for pair in zip([None, *found[i]], found[i])]
-        word, first, pair = Counter(own), Counter(a for a, _ in pairs), Counter(pairs)
         for i, w in found.items():
+            others = members - {i}
+            own = [x for k in others for x in found[k]]
+            pairs = [pair for k in others for pair in zip([None, *found[k]], found[k])]
+            word, first, pair = Counter(own), Counter(a for a, _ in pairs), Counter(pairs)
             total = 0.0
             for a, b in zip([None, *w], w):
                 share = 0.7 if first[a] else 0.0
@@ -203,6 +210,24 @@ def test_scores_use_every_word_and_pair(spark, docs, monkeypatch):
         assert [r.target_loss, r.background_loss] == (pytest.approx(losses[r.doc_id]) if r.n_words else [None, None])
 
 
+def test_targets_score_like_other_good_documents(spark):
+    # Made-up texts of two styles; half of the first style is the target.
+    pick = random.Random(4)
+    style = [[f"{s}{i}" for i in range(400)] for s in "ab"]
+    made = [" ".join(pick.choices(style[i % 2], k=60)) for i in range(400)]
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = domain_scoring.score(frame, frame.where("doc_id % 4 = 0").select("doc_id")).collect()
+    inside, outside, other = (np.mean([r.score for r in rows if keep(r.doc_id)]) for keep in (
+        lambda i: i % 4 == 0, lambda i: i % 4 == 2, lambda i: i % 2 == 1))
+    assert abs(inside - outside) < 0.15 * (other - outside)
+
+
+def test_numbers_are_no_letters(spark, docs):
+    rows = spark.createDataFrame([(1, "½ ² ①"), (2, "der")], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(rows, language.fit(docs)).collect()}
+    assert got[1] == "und" and got[2] != "und"
+
+
 def test_texts_in_other_languages_go(spark):
     docs = language.documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).select("doc_id", "text", "lang")
     other = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
@@ -252,5 +277,10 @@ def test_revisits(spark):
     assert got["c"].refers_to == "a" and got["c"].headers == {"etag": "1", "age": "9", "content-length": "3"}
     assert got["e"].refers_to == "b" and got["e"].body == "new" and len(got) == 7
     assert [got[k].body for k in ("a", "b", "c", "d", "early")] == ["old", "new", "old", None, None]
+    later = [record("response", "f", 7, "ETag: W/\"3\"", "fine"), record("response", "g", 8, "ETag: 4", "busy"),
+             record("revisit", "h", 9, "ETag: \"3\"")]
+    later[1] = (later[1][0].replace("HTTP/1.1 200", "HTTP/1.1 503"),)
+    last = {r.record_id: r for r in resolve(read_records(spark.createDataFrame(later, "record string"))).collect()}
+    assert last["h"].outcome == "resolved" and last["h"].body == "fine" and last["g"].body == "busy"
     twice = resolve(read_records(spark.createDataFrame(rows + rows, "record string")))
     assert twice.count() == 14 and twice.where("body = 'old'").count() == 4

@@ -3,7 +3,8 @@
 Both models are bigram models over every word of the corpus.  They share order,
 vocabulary and smoothing, so a difference in loss comes from the texts alone.  A
 document's score is its mean loss per word under the target model minus that under
-the background model; the lower, the more it reads like the target.
+the background model; the lower, the more it reads like the target.  Each document is
+scored by models of the other documents: its own counts are taken out first.
 
 The counts of words and word pairs grow with the corpus and stay distributed.
 Documents are dealt into chunks of bounded size.  A chunk sends each of its n-grams
@@ -73,6 +74,13 @@ def _joined(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([_unpack(data) for data in column.to_pylist()] or [np.zeros(0, np.uint64)])
 
 
+def _texts_and_targets(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The texts of a chunk, and which of them are target documents by the chunk's ``wanted`` rows."""
+    docs = rows.filter(pc.invert(rows["wanted"]))
+    ids = rows.filter(rows["wanted"])["doc_id"].combine_chunks()
+    return docs, pc.is_in(docs["doc_id"], value_set=ids, skip_nulls=True).to_numpy().astype(bool)
+
+
 def _corpus_counts(dealt: DataFrame, ranges: int) -> DataFrame:
     """The corpus-wide counts of each chunk's n-grams.
 
@@ -80,10 +88,9 @@ def _corpus_counts(dealt: DataFrame, ranges: int) -> DataFrame:
     codes; one row of each range also has the number of its distinct words and of their occurrences.
     """
     def send(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        docs = rows.filter(pc.invert(rows["wanted"]))
+        docs, good = _texts_and_targets(rows)
         known, places, n = _chunk_ngrams(docs)
-        good = pc.is_in(docs["doc_id"], value_set=rows.filter(rows["wanted"])["doc_id"].combine_chunks(), skip_nulls=True)
-        chosen = np.repeat(good.to_numpy().astype(bool), n)
+        chosen = np.repeat(good, n)
         target = sum(np.bincount(row[chosen], minlength=len(known)) for row in places)
         background = sum(np.bincount(row, minlength=len(known)) for row in places)
         owner = (known >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
@@ -116,7 +123,17 @@ def _corpus_counts(dealt: DataFrame, ranges: int) -> DataFrame:
                 "vocabulary long, target_words long, background_words long")
 
 
-def _losses(counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+def _own_counts(places: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How often each n-gram of ``places`` occurs in its own text."""
+    text = np.repeat(np.arange(len(n)), n)
+    out = np.zeros(places.shape, np.int64)
+    for row, own in zip(places, out):
+        _, at, count = np.unique(text * (int(row.max(initial=0)) + 1) + row, return_inverse=True, return_counts=True)
+        own[:] = count[at]
+    return out
+
+
+def _losses(counts: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
     """Negative log probability of each word from the counts of the word, the one before it and the pair."""
     word, first, pair = counts
     share = BIGRAM_SHARE * (first > 0)
@@ -147,12 +164,16 @@ def score(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         F.sum("vocabulary"), F.sum("target_words"), F.sum("background_words")).first())
 
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
+        rows, good = _texts_and_targets(rows)
         _, places, n = _chunk_ngrams(rows)
+        own = _own_counts(places, n)
         found = found.sort_by("code_range")
         ends = np.concatenate([[0], np.cumsum(n)])
         means = []
-        for name, total in zip(("target", "background"), totals):
-            losses = _losses(_joined(found[name]).astype(np.float64)[places], total, vocabulary)
+        for name, total, held in zip(("target", "background"), totals, (good, np.ones(len(n), bool))):
+            inside = np.repeat(held, n)
+            counts = _joined(found[name]).astype(np.float64)[places] - own * inside
+            losses = _losses(counts, total - np.repeat(n, n) * inside, vocabulary)
             sums = np.concatenate([[0.0], np.cumsum(losses)])[ends]
             means.append(np.diff(sums) / np.maximum(n, 1))
         columns = [pa.array(x, mask=n == 0) for x in (*means, means[0] - means[1])]
@@ -160,7 +181,7 @@ def score(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                         ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
     answers = counts.select("chunk", "code_range", "target", "background")
-    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         run, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
 
 

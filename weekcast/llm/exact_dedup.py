@@ -2,8 +2,9 @@
 
 The index is a Parquet table bucketed and sorted by the SHA-256 digest of the
 text without white space.  A new batch is reduced to one row per digest, joined
-with the index bucket by bucket, and only digests the index lacks are appended,
-so re-running a batch adds nothing.
+with the index bucket by bucket, and only digests the index lacks are appended.
+The index knows which batch brought a digest: a batch that is run again under its name,
+say after a crash, keeps the same documents as before and adds nothing.
 
 Defined results: a null text counts as empty, and all empty texts are copies of
 each other.  Of equal texts in a batch the row with the most code points in the
@@ -15,6 +16,7 @@ kept.  Other columns play no part, whatever their names.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,26 +38,29 @@ def open_index(spark: SparkSession, path: str, buckets: int = 64) -> str:
     """
     name = "digest_index_" + hashlib.md5(path.encode()).hexdigest()[:16]
     spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT)
+        CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, batch STRING)
         USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS
         LOCATION '{path}'""")
     return name
 
 
-def deduplicate(docs: DataFrame, index: str) -> DataFrame:
+def deduplicate(docs: DataFrame, index: str, batch_name: str | None = None) -> DataFrame:
     """Decide every row of ``docs`` against the ``index`` table and append its new digests.
 
+    Digests that the index has from a batch of the same ``batch_name`` count as new; without a
+    name the batch is like no other.
+
     Returns doc_id, n_chars, keep_id (the document that stays, possibly of an
     earlier batch), group_size (rows of this batch with the text), kept, text_sha256.
     """
-    spark = docs.sparkSession
+    spark, batch_name = docs.sparkSession, batch_name or uuid.uuid4().hex
     batch = stored(docs.select("doc_id", F.char_length(text_or_empty()).alias("n_chars"),
                                F.unhex(text_digest()).alias("digest")), "digests")
     # The order (most code points, smallest doc_id) as one maximum: Spark reduces
     # each group before the shuffle, so a group of any size sends a row per task.
     rank = F.struct("n_chars", F.col("doc_id").isNotNull().alias("known"), (-F.col("doc_id")).alias("first"))
     groups = batch.groupBy("digest").agg(F.max(rank).alias("best"), F.count("*").alias("group_size"))
-    known = spark.table(index).select("digest", F.col("keep_id").alias("earlier_id"), F.lit(True).alias("indexed"))
+    known = spark.table(index).where(F.col("batch") != batch_name).select("digest", F.col("keep_id").alias("earlier_id"), F.lit(True).alias("indexed"))
     groups = stored(
         groups.hint("merge").join(known, "digest", "left")
         .select("digest", "group_size", F.coalesce("indexed", F.lit(False)).alias("indexed"),
@@ -63,7 +68,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
                 F.col("best.n_chars").alias("keep_chars")), "digest-groups")
     fresh = groups.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").head()["data_type"])
-    (fresh.select("digest", "keep_id").repartition(buckets, "digest")
+    (fresh.select("digest", "keep_id", F.lit(batch_name).alias("batch")).repartition(buckets, "digest")
      .write.mode("append").format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
 
     copy = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy(F.desc("n_chars")))
@@ -74,9 +79,9 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
-def without_copies(docs: DataFrame, index: str) -> DataFrame:
-    """``docs`` without the rows whose text the index or an earlier row of ``docs`` has."""
-    kept = deduplicate(docs, index).where("kept")
+def without_copies(docs: DataFrame, index: str, batch_name: str | None = None) -> DataFrame:
+    """``docs`` without the rows whose text the index or an earlier row of ``docs`` has (see :func:`deduplicate`)."""
+    kept = deduplicate(docs, index, batch_name).where("kept")
     digest, chars = unused_name(docs, "digest"), unused_name(docs, "chars")
     marked = docs.withColumns({digest: text_digest(), chars: F.char_length(text_or_empty())})
     same = (marked["doc_id"].eqNullSafe(kept["doc_id"]) & (marked[digest] == kept["text_sha256"])

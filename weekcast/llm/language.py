@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,7 +34,6 @@ BUCKET_BITS = 15
 EVIDENCE = 40.0
 #: Loss of a text whose trigrams say nothing; only a text that contradicts every codeword is farther.
 NO_EVIDENCE = math.log(2) + 1e-6
-_LETTER = re.compile(r"[^\W\d_]")
 # Trigrams see ASCII letters in lower case and the bytes of other scripts; all else is one gap.
 _SYMBOL = np.zeros(256, np.uint32)
 _SYMBOL[128:] = np.arange(128, 256)
@@ -128,7 +126,7 @@ def decode(coder: Coder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
     n = len(texts)
     distance = np.full(n, np.inf)
     names, scores, unsure = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n, bool)
-    legible = np.array([t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+    legible = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
     if not coder.languages or not legible.any():
         return names, scores, unsure, distance
     buckets, offsets = _trigrams(texts)

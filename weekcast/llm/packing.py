@@ -79,8 +79,9 @@ class WordEncoder(dict):
 
     def encode(self, text: bytes) -> bytes:
         # Lower case first makes more words alike.  Before a combining mark it could
-        # change how the tokenizer composes letters, so such texts stay as they are.
-        if self.pattern and not _COMBINING.search(text):
+        # change how the tokenizer composes letters, and special tokens are written in lower
+        # case, so such texts stay as they are.
+        if self.pattern and b"<|" not in text and not _COMBINING.search(text):
             text = text.lower()
         return b"".join(map(self.__getitem__, text.split()))
 

@@ -1,8 +1,9 @@
 """Web-archive records whose fetch answered "not modified", resolved to the content they stand for.
 
 A revisit record has headers but no body.  It is joined as of its time with the
-latest earlier full response of the same canonical url.  Its validators (ETag,
-Last-Modified), where it has any, must be those of that response; then it takes
+latest earlier full response of the same canonical url: a successful one, as errors,
+redirects and partial answers aren't the content.  Its validators (ETag, compared
+weakly, and Last-Modified), where it has any, must be those of that response; then it takes
 over the response's body and headers, updated by its own as far as a 304 answer
 may update them.
 
@@ -81,7 +82,8 @@ def resolve(records: DataFrame) -> DataFrame:
         "record_id", "kind", "captured_at", "status", "headers", canonical_url().alias("canonical_url"),
         digest.alias("digest"),
         F.floor(F.unix_timestamp("captured_at") / SLOT_SECONDS).alias("slot"))
-    answer = F.when(full & F.col("captured_at").isNotNull() & F.col("canonical_url").isNotNull(), F.struct(
+    success = F.col("status").between(200, 299) & (F.col("status") != 206)
+    answer = F.when(full & success & F.col("captured_at").isNotNull() & F.col("canonical_url").isNotNull(), F.struct(
         "captured_at", "record_id", "status", "headers", "digest"))
     seen = seen.withColumn("answer", answer)
     # The last response of each slot, then of all earlier slots of the url.
@@ -96,7 +98,8 @@ def resolve(records: DataFrame) -> DataFrame:
     own = F.col("headers")
     agrees = F.lit(True)
     for name in ("etag", "last-modified"):
-        agrees = agrees & (own[name].isNull() | own[name].eqNullSafe(F.col("base.headers")[name]))
+        mine, theirs = (F.regexp_replace(h[name], "^W/", "") for h in (own, F.col("base.headers")))
+        agrees = agrees & (mine.isNull() | mine.eqNullSafe(theirs))
     merged = F.map_concat(
         F.map_filter("base.headers", lambda k, _: ~F.map_contains_key(own, k) | k.isin(*FIXED_HEADERS)),
         F.map_filter("headers", lambda k, _: ~k.isin(*FIXED_HEADERS)))
