@@ -249,7 +249,8 @@ def test_likeness_follows_containment():
 def test_url_rules(spark):
     urls = ["http://WWW.example.com/en/1", "https://a.example.com/en/x?y", "http://b.com/fr/", "http://x.net/es/#a",
             "http://x.org/en/", "nowhere", None, "http://b.com"]
-    rows = url_reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    rows = url_reputation.judge(spark.createDataFrame(
+        [(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, unwanted boolean"))
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows.collect()}
     assert got[0] == ("www.example.com", "/en/1", "www.example.com/en/", "allow")
     assert got[1] == ("a.example.com", "/en/x", "example.com/en/", "block")
@@ -257,11 +258,15 @@ def test_url_rules(spark):
     assert got[5][:3] == got[6][:3] == ("", "", None) and got[7] == ("b.com", "", None, "allow")
 
 
-def test_blocked_paths_leave_the_rest_of_a_host(spark):
-    urls = [f"http://a.net/{path}/{i}" for path, n in (("es", 4), ("en", 12)) for i in range(n)]
-    urls += [f"http://b.net/fr/{i}" for i in range(5)] + ["http://c.net/en/1"]
-    rows = url_reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
-    assert all((r.verdict == "block") == (r.rule is not None) for r in rows)
+def test_reputation_decides_where_no_rule_does(spark):
+    pages = [(f"http://bad.example.co.uk/{i}", i != 3) for i in range(12)]  # made-up labels
+    pages += [(f"http://good{k}.example{k}.org/{i}", i == k == 1) for k in range(6) for i in range(10)]
+    pages += [("http://new.example.org/1", None), ("http://once.example9.org/1", True), ("http://bad.example.com/1", True), (None, None)]
+    rows = [(i, u, bad, "x", 1) for i, (u, bad) in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, unwanted boolean, host string, seen int")
+    got = url_reputation.judge(frame.union(frame)).collect()
+    assert len(got) == 2 * len(rows) and {r.host for r in got if r.verdict == "block"} == {"bad.example.co.uk"}
+    assert url_reputation.judge(frame.limit(0)).count() == 0
 
 
 def test_revisits(spark):

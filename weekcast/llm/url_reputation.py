@@ -1,15 +1,16 @@
 """URL filter: explicit host and path rules, then an empirical-Bayes host reputation.
 
-Every page is an outcome: blocked by a rule, or not.  So a few blocked paths don't
-condemn the rest of a host.  A host's share of blocked pages is shrunk towards its registered domain's, that towards its suffix's, and that
-towards the share of all pages, each by a beta prior whose strength is
-estimated from how much the children of a level differ.  A page without a rule is
+The reputation comes from labelled pages, unwanted or not; the rules play no part in it.
+A host's share of unwanted pages is shrunk towards its registered domain's, that
+towards its suffix's, and that towards the share of all pages, each by a beta prior
+whose strength is estimated from how much the children of a level differ.  A page without a rule is
 blocked when the lower bound of its host's posterior exceeds one half: few
 outcomes never suffice.  A prior is never surer than the parent it comes from.
 
 Defined results: a null url, or one without ``://``, has an empty host and path,
 and matches no rule; such pages count as those of one host.  Repeated rows count
-as separate outcomes.  Where no rule blocks a page everything is allowed.
+as separate outcomes.  Pages without a label don't count, and without any labels every
+page that no rule blocks is allowed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from weekcast.llm.rows import pages, stored
 #: (rule, verdict); a rule is a host followed by the start of a path.
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
          ("net/es/", "block"), ("net/fr/", "block"))
+#: Terms of unwanted offers; a page that has one as a word is labelled unwanted.
+UNWANTED_TERMS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra")
+#: Labels that form a suffix together with a country, as in co.uk.
+SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 _PARTS = "://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = ("suffix", "domain", "host")
@@ -78,18 +83,24 @@ def _with_posteriors(counts: DataFrame) -> DataFrame:
 
 def judge(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES, deviations: float = 2.0,
           limit: float = 0.5) -> DataFrame:
-    """Judge each row of ``urls`` (page_id, url): page_id, host, path, rule, verdict, blocked_share, lower_bound.
+    """Judge each row of ``urls`` (page_id, url, unwanted): page_id, host, path, rule, verdict, unwanted_share, lower_bound.
 
+    ``unwanted`` is the page's label, null without one.
     ``deviations`` posterior standard deviations below the mean make the bound
     that must exceed ``limit`` for a host to be blocked.
     """
-    split = urls.select("page_id", host_of().alias("host"), path_of().alias("path")).withColumn(
+    split = urls.select("page_id", host_of().alias("host"), path_of().alias("path"), "unwanted").withColumn(
         "fit", longest_rule(rules))
     labels = F.split("host", r"\.")
+    shared = (F.char_length(F.element_at(labels, -1)) == 2) & F.try_element_at(labels, F.lit(-2)).isin(*SHARED_LABELS)
+
+    def last(n: int) -> Column:
+        n = F.least(F.size(labels), F.when(shared, n + 1).otherwise(n))
+        return F.array_join(F.slice(labels, F.size(labels) - n + 1, n), ".")
+
     counts = (
-        split.groupBy("host").agg(F.count_if(F.col("fit.verdict") == "block").alias("bad"), F.count("host").alias("seen"))
-        .withColumn("suffix", F.element_at(labels, -1))
-        .withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."))
+        split.groupBy("host").agg(F.count_if("unwanted").alias("bad"), F.count("unwanted").alias("seen"))
+        .withColumn("suffix", last(1)).withColumn("domain", last(2))
     )
     hosts = _with_posteriors(counts).withColumn("share", F.expr("a / (a + b)")).withColumn(
         "bound", F.expr(f"share - {float(deviations)} * sqrt(share * (1 - share) / (a + b + 1))"))
@@ -97,9 +108,14 @@ def judge(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES, deviations:
     return split.join(hosts, "host").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", method).alias("verdict"),
-        F.col("share").alias("blocked_share"), F.col("bound").alias("lower_bound"))
+        F.col("share").alias("unwanted_share"), F.col("bound").alias("lower_bound"))
+
+
+def has_unwanted_terms(html: str = "html") -> Column:
+    """Whether a page has an unwanted term as a word; null without a page."""
+    return F.col(html).rlike(rf"(?i)\b(?:{'|'.join(UNWANTED_TERMS)})\b")
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's url under the default rules."""
-    return judge(pages(spark, data_dir))
+    """The verdict on every page's url under the default rules; what the pages offer makes their hosts' reputation."""
+    return judge(pages(spark, data_dir).select("page_id", "url", has_unwanted_terms().alias("unwanted")))
