@@ -123,5 +123,7 @@ def resolve(records: DataFrame) -> DataFrame:
     # Records may be repeated, so each body is there once; the digest tells records that share an id.
     bodies = (records.select(F.coalesce("record_id", F.lit("")).alias("of_record"), digest.alias("of_digest"), "body")
               .where("of_digest IS NOT NULL").groupBy("of_record", "of_digest").agg(F.first("body").alias("body")))
-    same = (F.coalesce("refers_to", F.lit("")) == F.col("of_record")) & (F.col("digest") == F.col("of_digest"))
+    # Records without a body match nothing; their own ids keep them from sharing one key.
+    wanted = F.when(F.col("digest").isNotNull(), F.coalesce("refers_to", F.lit(""))).otherwise(F.col("record_id"))
+    same = (wanted == F.col("of_record")) & (F.col("digest") == F.col("of_digest"))
     return light.join(bodies.hint("merge"), same, "left").drop("digest", "of_record", "of_digest")
