@@ -3,9 +3,9 @@
 Lines may arrive in any order: a file may bring lines loaded weeks ago, and a whole
 batch may be delivered again.  Every line counts once.
 
-* **Accepted lines.**  A re-delivered line repeats the whole row, its ``loaded_at``
-  included.  Accepted lines are kept by load date, so a new micro-batch is compared
-  only with earlier lines of its own load dates, however long the history is.
+* **Accepted lines.**  A line is known by its ``row_id``, whatever else a later delivery
+  says.  Accepted ids are kept by id range, so a new micro-batch is compared only with
+  the ranges of its own ids, however long the history is.
 * **Totals.**  Each micro-batch writes the sums of its new lines under its own batch
   number; reading adds them up.  No stored partition is read and overwritten at once.
 * **Failures and restarts.**  A replayed batch has the same number and replaces only
@@ -26,7 +26,8 @@ from weekcast.functions.choice import normalized_code
 from weekcast.sources import fs
 from weekcast.sources.tables import DAILY_SALES
 
-LINE = ["row_id", "sale_date", "item_id", "units"]
+#: Accepted lines are stored by ranges of so many ids.
+IDS_PER_RANGE = 1_000_000
 
 
 def sale_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,16 +59,18 @@ def add_batch(table_dir: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.where(F.col("units") >= 1).select(
-            "row_id", "sale_date", normalized_code("item_code").alias("item_id"), "units",
-            F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date")).alias("load_date")).distinct()
+        # Of copies within a batch the first delivery counts.
+        line = F.min(F.struct("loaded_at", "sale_date", normalized_code("item_code").alias("item_id"), "units")).alias("line")
+        new = (batch.where(F.col("units") >= 1).groupBy("row_id").agg(line)
+               .select("row_id", "line.sale_date", "line.item_id", "line.units", F.floor(F.col("row_id") / IDS_PER_RANGE).alias("id_range")))
         earlier = [n for n in fs.list_names(spark, lines_dir) if n.startswith("batch=") and int(n[6:]) < batch_id]
         if earlier:
-            accepted = spark.read.option("basePath", lines_dir).parquet(*[os.path.join(lines_dir, n) for n in earlier])
-            new = new.join(accepted.select(*LINE, "load_date"), [*LINE, "load_date"], "left_anti")
+            ranges = [r[0] for r in batch.select(F.floor(F.col("row_id") / IDS_PER_RANGE)).distinct().collect()]
+            accepted = spark.read.schema(new.schema).option("basePath", lines_dir).parquet(*[os.path.join(lines_dir, n) for n in earlier])
+            new = new.join(accepted.where(F.col("id_range").isin(ranges)).select("row_id"), "row_id", "left_anti")
         own = os.path.join(lines_dir, f"batch={batch_id}")
         kinds = new.schema
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load_date").parquet(own))
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("id_range").parquet(own))
         sums = spark.read.schema(kinds).parquet(own).groupBy(
             "item_id", epoch_week_of("sale_date").cast("bigint").alias("epoch_week")).agg(F.sum("units").alias("sales"))
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "static")
