@@ -32,7 +32,8 @@ def test_restart_and_redelivery_match_batch_totals(spark):
     # The query is stopped; new lines arrive, plus a re-delivered copy of an earlier batch.
     deliver("part-2", chunks[2])
     deliver("part-3", chunks[3])
-    deliver("part-4-redelivered", chunks[1].assign(loaded_at=chunks[1]["loaded_at"] + pd.Timedelta(days=9)))
+    loaded = chunks[1]["loaded_at"]
+    deliver("part-4-redelivered", chunks[1].assign(loaded_at=(loaded + pd.Timedelta(days=9)).astype("datetime64[us]")))
     start_weekly_totals(spark, incoming, table, ckpt, max_files_per_trigger=1).awaitTermination()
 
     got = read_totals(spark, table).toPandas()
