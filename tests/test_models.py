@@ -4,7 +4,6 @@ brute force, and held-out accuracy."""
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

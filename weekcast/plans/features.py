@@ -4,7 +4,6 @@ summaries and what-if adjustments."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
