@@ -104,6 +104,49 @@ def test_mix_meets_targets(docs):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix(docs.repartition(5)).collect()))
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    rng = random.Random(3)
+    rows = []
+    for group in range(12):
+        claims = [rng.choice([0.0, rng.random(), 40 * rng.random(), 5000 * rng.random(), 7.5]) for _ in range(1 + 3 * group)]
+        rows += [(group, i, c, 10 ** 6, int(sum(claims) + 0.5)) for i, c in enumerate(claims)]
+    # Parties that may win no more than they claim: the rest goes to the others.
+    rows += [(99, i, c, int(c) + (i > 2), 1015) for i, c in enumerate([1000.0, 2.0, 10.0, 1.4, 1.2, 0.4])]
+    parties = spark.createDataFrame(rows, "g int, i int, claim double, most long, total long")
+    got = {(r.g, r.i): r.quota for r in mixing.apportion(parties, ["g"], ["i"]).collect()}
+    for group in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == group]
+        won = [0] * len(own)
+        for _ in range(own[0][4]):
+            best = max((i for i, r in enumerate(own) if won[i] < r[3]), key=lambda i: (own[i][2] / (2 * won[i] + 1), -i))
+            won[best] += own[best][2] > 0
+        assert won == [got[group, i] for i in range(len(own))] and sum(won) == own[0][4]
+
+
+def test_mix_cuts_shards_by_quota(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 200)
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), " ".join("w" * rng.randint(0, 60))) for i in range(600)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    sizes = {i: len(t.split()) for i, _, t in rows}
+    assert all(r["size"] == sizes[r.doc_id] and 0 <= r.taken <= 2 * r["size"] for r in got) and len(got) == 600
+    # Water filling by hand: sources in order weigh 5, 2, 1 and 5; full ones leave the rest to the others.
+    held = {s: sum(sizes[i] for i, x, _ in rows if x == s) for s in ("a", "b", "c", None)}
+    weight, full = dict(zip(held, (5, 2, 1, 5))), set()
+    while True:
+        left = 1.5 * sum(held.values()) - sum(2 * held[s] for s in full)
+        level = left / sum(w for s, w in weight.items() if s not in full)
+        over = {s for s in held if s not in full and weight[s] * level > 2 * held[s]}
+        if not over:
+            break
+        full |= over
+    for source, words in held.items():
+        own = [r for r in got if rows[r.doc_id][1] == source]
+        target = 2 * words if source in full else weight[source] * level
+        assert abs(own[0].target - target) < 1e-6
+        assert abs(sum(r.taken for r in own) - target) <= 0.02 * words + 2 * mixing.BLOCK_WORDS
+
+
 def all_pairs(found):
     """Size of every shingle set and the smallest linked document, by comparing all pairs."""
     sets, label = {}, {}
@@ -246,6 +289,19 @@ def test_likeness_follows_containment():
     assert sketches.likeness(whole, part) == 1 and sketches.likeness(whole, other) == 0
 
 
+def test_merged_fingerprint_is_that_of_both_texts(spark):
+    import pyarrow as pa
+    texts = ["", "a", "b c", "one two three four five six", " ".join(f"w{i}" for i in range(300)), " ".join(f"w{i}" for i in range(200, 900))]
+    own = sketches.sketch(pa.array(texts))
+    pairs = [(i, j) for i in range(len(texts)) for j in range(len(texts))]
+    shingles = [sketches.windows(sketches.words(pa.array([t])), 5, short=True)[0] for t in texts]
+    rows = spark.createDataFrame([(i, j, sketches.fingerprint(own[i]), sketches.fingerprint(own[j])) for i, j in pairs], "i int, j int, a string, b string")
+    shift = 64 - 48 - sketches.SCALE_BITS
+    for r in rows.select("i", "j", sketches.merged_fingerprint("a", "b").alias("m")).collect():
+        both = sorted({int(h) >> shift for h in [*shingles[r.i], *shingles[r.j]]})
+        assert [int(h) for h in sketches.read_fingerprint(r.m)] == ([h for h in both if h < 1 << 48] or both[:1])
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.example.com/en/1", "https://a.example.com/en/x?y", "http://b.com/fr/", "http://x.net/es/#a",
             "http://x.org/en/", "nowhere", None, "http://b.com"]

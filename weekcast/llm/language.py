@@ -34,6 +34,8 @@ BUCKET_BITS = 15
 EVIDENCE = 40.0
 #: Loss of a text whose trigrams say nothing; only a text that contradicts every codeword is farther.
 NO_EVIDENCE = math.log(2) + 1e-6
+#: Share of the recognised labelled texts that a corpus filter must keep.
+KNOWN_SHARE = 0.9999
 # Trigrams see ASCII letters in lower case and the bytes of other scripts; all else is one gap.
 _SYMBOL = np.zeros(256, np.uint32)
 _SYMBOL[128:] = np.arange(128, 256)
@@ -165,30 +167,30 @@ def identify(docs: DataFrame, coder: Coder) -> DataFrame:
         run, f"doc_id {kind}, held_out boolean, lang_pred string, score double, ambiguous boolean")
 
 
-def farthest_known(docs: DataFrame, coder: Coder) -> float:
-    """The largest distance of a labelled text that is recognised, or that of a text without evidence if larger."""
+def usual_distance(docs: DataFrame, coder: Coder) -> float:
+    """The distance within which ``KNOWN_SHARE`` of the recognised labelled texts lie, or that of a text
+    without evidence if larger.  A share doesn't drift with the size of the corpus, as a maximum would."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        most = 0.0
         for batch in batches:
             for part in text_slices(batch):
                 names, _, _, distance = decode(coder, part.column("text"))
                 right = (names == part.column("lang").to_numpy(False)) & np.isfinite(distance)
-                most = max(most, distance[right].max(initial=0.0))
-        yield pa.RecordBatch.from_arrays([pa.array([most])], ["distance"])
+                yield pa.RecordBatch.from_arrays([pa.array(distance[right])], ["distance"])
 
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-    return max(NO_EVIDENCE, known.mapInArrow(measure, "distance double").agg(F.max("distance")).first()[0] or 0.0)
+    found = known.mapInArrow(measure, "distance double").agg(F.percentile_approx("distance", KNOWN_SHARE, 100_000))
+    return max(NO_EVIDENCE, found.first()[0] or 0.0)
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` written in one of the languages that its labels name.
 
-    The rest has no letters, or is farther from every codeword than any labelled
-    text that is recognised.  A single language has no other to differ from, so it
+    The rest has no letters, or is farther from every codeword than all but one in
+    10,000 of the labelled texts that are recognised.  A single language has no other to differ from, so it
     takes every text with letters.
     """
     coder, at = fit(docs.where(~held_out())), docs.columns.index("text")
-    limit = farthest_known(docs, coder)
+    limit = usual_distance(docs, coder)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

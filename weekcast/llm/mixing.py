@@ -1,13 +1,13 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
 Each source's documents are dealt into shards, and each shard is a stream of
-documents in seeded order, cut into blocks of equal token counts.  A shard
-claims ``target / size * blocks`` blocks.  Blocks go to the highest quotients
-``claim / (2k + 1)``, down to the quotient 1/2, which gives every shard an integer
-quota without ranking all shards against each other: it wins one block for each
-of its own quotients that reaches the bound.  Whole passes over a shard come
-first; the rest of the quota is a run of blocks from a seeded start, so at most
-two documents of a shard are taken in part.
+documents in seeded order, cut into blocks of equal token counts.  The mix has a
+fixed total of blocks.  They go to the sources with the highest quotients
+``claim / (2k + 1)``, where the claim follows from the target and k is the number of
+blocks won so far; each source's blocks then go to its shards in the same way.  The
+quotas are integers that add up to the total.  Whole passes over a shard come first;
+the rest of the quota is a run of blocks from a seeded start, so at most two
+documents of a shard are taken in part.
 
 Defined results: a null text has size 0 and is taken 0 times; a null source is a
 source of its own, last in order; rows that repeat a doc_id are mixed as separate
@@ -57,27 +57,76 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     )
 
 
+def apportion(parties: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``quota``: the blocks that each party wins by highest quotients.
+
+    ``parties`` holds a ``claim`` (double), the ``most`` blocks that a party may win, and
+    ``total``, the blocks to give to all parties of the group ``within``; the claims add
+    up to about the total.  Ties go to the first in ``order``.
+
+    With n parties, the divisor at which the quotas meet the total differs from 1 by
+    at most n / (2 total).  So all blocks but about three a party are certain, and only
+    the quotients of those are ranked.
+    """
+    group = Window.partitionBy(*within)
+    slack = F.count("*").over(group) / (2 * F.greatest(F.col("total"), F.lit(1)))
+    bounds = (
+        parties.withColumn("slack", slack)
+        .withColumn("sure", F.greatest(F.floor(F.col("claim") * (1 - F.col("slack")) - 0.5), F.lit(0)))
+        .withColumn("sure", F.least("sure", "most"))
+        .withColumn("open", F.least(F.floor(F.col("claim") * (1 + F.col("slack")) + 0.5) + 1, F.col("most")))
+        .withColumn("left", F.col("total") - F.sum("sure").over(group))
+    )
+    ranked = Window.partitionBy(*within).orderBy(F.desc("quotient"), *order, "k")
+    tries = F.when((F.col("claim") > 0) & (F.col("open") > F.col("sure")), F.sequence("sure", F.col("open") - 1))
+    return (
+        bounds.withColumn("k", F.explode_outer(tries))
+        .withColumn("quotient", F.col("claim") / (2 * F.col("k") + 1))
+        .withColumn("won", F.col("k").isNotNull() & (F.row_number().over(ranked) <= F.col("left")))
+        .groupBy(*dict.fromkeys([*within, *order])).agg(
+            (F.first("sure") + F.count_if("won")).alias("quota"))
+    )
+
+
+def block_quotas(shards: DataFrame, most: float) -> DataFrame:
+    """``number, shard, quota`` from shards with ``number`` (of the source), ``blocks``, ``target`` and ``source_size``."""
+    sources = shards.groupBy("number").agg(
+        F.sum("blocks").alias("blocks"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
+    # A source can't be repeated more often than the mix allows, however the rounding falls.
+    claims = sources.select(
+        "number", "blocks", F.lit(0).alias("mix"), F.floor(F.col("blocks") * F.lit(float(most))).alias("most"),
+        F.when(F.col("source_size") > 0, F.col("blocks") * (F.col("target") / F.col("source_size"))).otherwise(0.0).alias("claim"))
+    claims = claims.withColumn("total", F.floor(F.sum("claim").over(Window.partitionBy("mix")) + 0.5))
+    won = apportion(claims, ["mix"], ["number"]).select("number", F.col("quota").alias("total"))
+    per_shard = shards.select("number", "shard", F.col("blocks").alias("own")).join(
+        won.join(sources.select("number", "blocks"), "number"), "number")
+    return apportion(per_shard.select(
+        "number", "shard", "total", F.floor(F.col("own") * F.lit(float(most))).alias("most"),
+        (F.col("total") * F.col("own") / F.col("blocks")).alias("claim")), ["number"], ["number", "shard"])
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
         seed: int = 17) -> DataFrame:
     """How many words of each document the mix takes: doc_id, size, source_size, target, taken."""
     # Turning words into single characters counts them without building an array of them.
     count = F.char_length(F.regexp_replace(F.regexp_replace(text_or_empty(), WORD, "x"), SPACE + "+", ""))
     sizes = stored(docs.select("doc_id", "source", count.cast("long").alias("size")), "word-counts")
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of_source")
+    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of_source").withColumn(
+        "number", F.row_number().over(Window.orderBy(F.col("of_source").asc_nulls_last())))
     shards = F.ceil(F.greatest(F.col("source_size") / SHARD_WORDS, F.col("documents") / SHARD_ROWS, F.lit(1)))
-    order = F.xxhash64("doc_id", F.lit(seed))
-    shard = Window.partitionBy("source", "shard")
-    stream = shard.orderBy("place", "doc_id", "size")
-    laid = (
+    dealt = (
         sizes.join(targets, sizes["source"].eqNullSafe(targets["of_source"]))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), shards))
-        .withColumn("place", order)
-        # A source may hold most rows: deal by shard before the running sums.
-        .repartition("source", "shard")
-        .withColumn("end", F.sum("size").over(stream))
-        .withColumn("words", F.sum("size").over(shard))
+        .select("doc_id", "size", "number", "shard", "source_size", "target")
     )
-    quota = F.floor(F.col("target") / F.col("source_size") * F.col("blocks") + 0.5)
+    blocks = F.ceil(F.greatest(F.sum("size"), F.lit(1)) / BLOCK_WORDS).alias("blocks")
+    totals = stored(dealt.groupBy("number", "shard").agg(
+        F.sum("size").alias("words"), blocks, F.first("target").alias("target"), F.first("source_size").alias("source_size")), "shards")
+    quotas = totals.select("number", "shard", "words", "blocks").join(block_quotas(totals, most), ["number", "shard"])
+    stream = Window.partitionBy("number", "shard").orderBy("place", "doc_id", "size")
+    # A source may hold most rows: the running sums are dealt by shard.
+    laid = dealt.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).withColumn(
+        "end", F.sum("size").over(stream)).join(quotas, ["number", "shard"])
 
     def at(block: str) -> Column:
         return F.expr(f"({block}) * words div blocks")
@@ -86,10 +135,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
         return F.greatest(F.lit(0), F.least(F.col("end"), high) - F.greatest(F.col("end") - F.col("size"), low))
 
     return (
-        laid.withColumn("blocks", F.ceil(F.greatest(F.col("words"), F.lit(1)) / BLOCK_WORDS))
-        .withColumn("quota", F.when(F.col("source_size") > 0, quota).otherwise(0))
-        .withColumn("passes", F.expr("quota div blocks"))
-        .withColumn("first", F.pmod(F.xxhash64("source", "shard", F.lit(seed + 2)), F.col("blocks")))
+        laid.withColumn("passes", F.expr("quota div blocks"))
+        .withColumn("first", F.pmod(F.xxhash64("number", "shard", F.lit(seed + 2)), F.col("blocks")))
         .withColumn("last", F.expr("first + quota % blocks"))
         .select("doc_id", "size", "source_size", "target",
                 (F.col("passes") * F.col("size") + overlap(at("first"), at("least(last, blocks)"))

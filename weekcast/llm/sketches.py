@@ -8,7 +8,8 @@ containment of the smaller set of shingles in the larger one.
 Defined results: a null text is empty, with an empty fingerprint; two empty ones
 are alike (1), an empty one and another are not (0).  A text with fewer than five
 words is one shingle.  When no hash is below the bound, the smallest one is kept,
-so that short texts have a fingerprint too.
+so that short texts have a fingerprint too; merging drops it again where it doesn't
+belong.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,36 @@ def fingerprint(hashes: np.ndarray) -> str:
     return base64.b64encode(raw[:, 2:].tobytes() if not raw[:, 1].any() else raw[:, 1:].tobytes()).decode()
 
 
+def read_fingerprint(text: str) -> np.ndarray:
+    """The sketch that :func:`fingerprint` wrote."""
+    raw = np.frombuffer(base64.b64decode(text), np.uint8)
+    # Only a lone hash out of range takes seven bytes.
+    raw = raw.reshape(-1, 7 if len(raw) % 6 else 6)
+    wide = np.zeros((len(raw), 8), np.uint8)
+    wide[:, 8 - raw.shape[1]:] = raw
+    return wide.view(">u8").reshape(-1).astype(np.uint64)
+
+
+def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sketch of all shingles of two sketched texts.
+
+    A hash out of range only stands for a text that has none below the bound, so it
+    stays only if both are such texts; then the smaller one does.
+    """
+    both = np.union1d(a, b)
+    low = both[both < np.uint64(1 << 48)]
+    return low if len(low) else both[:1]
+
+
+def merged_fingerprint(a: str, b: str) -> Column:
+    """The fingerprint of two texts' shingles together, from the columns of their fingerprints (null: empty)."""
+    def run(left: pd.Series, right: pd.Series) -> pd.Series:
+        pairs = zip(left.fillna(""), right.fillna(""), strict=True)
+        return pd.Series([fingerprint(merge(read_fingerprint(x), read_fingerprint(y))) for x, y in pairs], dtype=object)
+
+    return F.pandas_udf(run, "string", F.PandasUDFType.SCALAR)(a, b)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of the smaller document's shingles that the larger one has."""
     if not len(a) or not len(b):
