@@ -50,5 +50,5 @@ def safe_ratio(numerator, denominator, eps: float = 1e-8) -> Column:
 
 
 def normalized_code(c) -> Column:
-    """Upper-case code with leading and trailing white space removed."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    """Upper-case code with leading and trailing white space removed, no-break spaces included."""
+    return F.upper(F.regexp_replace(_col(c), r"^[\s\pZ]+|[\s\pZ]+$", ""))

@@ -43,7 +43,7 @@ def bounds_of(df: DataFrame) -> DataFrame:
 SQL_WEEKLY_CTE = r"""
 lines AS (
     SELECT DISTINCT row_id, sale_date,
-           upper(regexp_replace(item_code, '^\s+|\s+$', '', 'g')) AS item_id, units
+           upper(regexp_replace(item_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id, units
     FROM daily_sales WHERE units >= 1
 ),
 w AS (

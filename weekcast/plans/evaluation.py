@@ -73,8 +73,8 @@ def best_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_EVAL_CTE = SQL_PANEL_CTE + r""",
 fc AS (
     SELECT item_id, week_end, predictor, value, run_at FROM (
-        SELECT upper(regexp_replace(item_code, '^\s+|\s+$', '', 'g')) AS item_id, week_end, predictor, value, run_at,
-               row_number() OVER (PARTITION BY upper(regexp_replace(item_code, '^\s+|\s+$', '', 'g')), week_end, predictor
+        SELECT upper(regexp_replace(item_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id, week_end, predictor, value, run_at,
+               row_number() OVER (PARTITION BY upper(regexp_replace(item_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), week_end, predictor
                                   ORDER BY run_at DESC, value DESC NULLS LAST) AS rn
         FROM forecast_submissions) WHERE rn = 1
 ),

@@ -60,7 +60,7 @@ SQL_WEEKLY_OF = """SELECT item_id, DATE '1970-01-04' + CAST(7 * e AS INTEGER) AS
 
 STORE_WEEKLY_SALES_SQL = r"""
 WITH src AS (
-    SELECT upper(regexp_replace(item, '^\s+|\s+$', '', 'g')) AS item_id,
+    SELECT upper(regexp_replace(item, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id,
            CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(start_date, '%Y-%m-%d')::DATE END AS d,
            sls_unt AS u
     FROM store_export)
@@ -78,7 +78,7 @@ def web_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEB_WEEKLY_SALES_SQL = r"""
 WITH src AS (
-    SELECT upper(regexp_replace(stock_code, '^\s+|\s+$', '', 'g')) AS item_id,
+    SELECT upper(regexp_replace(stock_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id,
            CASE WHEN regexp_full_match(invoice_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
                 THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M')::DATE END AS d,
            CAST(quantity AS DOUBLE) AS u
@@ -129,7 +129,7 @@ def min_distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SQL_EXPORT_CTE = r"""
 s AS (
-    SELECT export_id, upper(regexp_replace(item, '^\s+|\s+$', '', 'g')) AS item_id,
+    SELECT export_id, upper(regexp_replace(item, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id,
            CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(start_date, '%Y-%m-%d')::DATE END AS date,
            sls_unt AS units
     FROM store_export),
@@ -186,14 +186,14 @@ def fill_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item master season, normalised, with nulls replaced by the most common season
     (ties: alphabetically first)."""
     master = tables.item_master(spark, data_dir).select(
-        "item_id", F.upper(F.regexp_replace("season", r"^\s+|\s+$", "")).alias("season"))
+        "item_id", F.upper(F.regexp_replace("season", r"^[\s\pZ]+|[\s\pZ]+$", "")).alias("season"))
     counts = master.where(F.col("season").isNotNull()).groupBy("season").agg(F.count(F.lit(1)).alias("n"))
     top = counts.agg(F.min_by("season", F.struct(-F.col("n"), F.col("season"))).alias("_mode"))
     return attach(master, top).select("item_id", F.coalesce("season", "_mode").alias("season"))
 
 
 FILL_MODE_SQL = r"""
-WITH m AS (SELECT item_id, upper(regexp_replace(season, '^\s+|\s+$', '', 'g')) AS season FROM item_master),
+WITH m AS (SELECT item_id, upper(regexp_replace(season, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS season FROM item_master),
 c AS (SELECT season, count(*) AS n FROM m WHERE season IS NOT NULL GROUP BY season),
 t AS (SELECT season FROM c ORDER BY n DESC, season LIMIT 1)
 SELECT item_id, coalesce(m.season, (SELECT season FROM t)) AS season FROM m

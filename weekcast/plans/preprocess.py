@@ -38,7 +38,7 @@ def ingest_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_DAILY_SALES_SQL = r"""
-SELECT DISTINCT row_id, sale_date, upper(regexp_replace(item_code, '^\s+|\s+$', '', 'g')) AS item_id,
+SELECT DISTINCT row_id, sale_date, upper(regexp_replace(item_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id,
        units, loaded_at
 FROM daily_sales WHERE units >= 1
 """
@@ -166,7 +166,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_ROWS_SQL = r"""
-WITH l AS (SELECT DISTINCT row_id, sale_date, upper(regexp_replace(item_code, '^\s+|\s+$', '', 'g')) AS item_id
+WITH l AS (SELECT DISTINCT row_id, sale_date, upper(regexp_replace(item_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id
            FROM daily_sales)
 SELECT item_id, sale_date, count(DISTINCT row_id) AS copies FROM l GROUP BY 1, 2 HAVING count(DISTINCT row_id) >= 2
 """
@@ -417,7 +417,7 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARANTINED_LINES_SQL = r"""
-SELECT DISTINCT row_id, sale_date, upper(regexp_replace(item_code, '^\s+|\s+$', '', 'g')) AS item_id, units, loaded_at,
+SELECT DISTINCT row_id, sale_date, upper(regexp_replace(item_code, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS item_id, units, loaded_at,
        CASE WHEN units IS NULL THEN 'null_units' WHEN units = 0 THEN 'zero_units' WHEN units < 0 THEN 'negative_units'
             ELSE 'fractional_units' END AS reason
 FROM daily_sales WHERE units IS NULL OR units < 1
