@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import epoch_week_of, holiday_flag, week_end_of, week_start_of_epoch
-from weekcast.functions.choice import argmin_in_order, count_present, mean_of_present
+from weekcast.functions.choice import argmin_in_order, count_present, mean_of_present, normalized_code
 from weekcast.functions.numeric import floor_log2
 from weekcast.models.clustering import ward_merge
 from weekcast.operators import features as ft
@@ -33,6 +33,12 @@ def test_week_mapping(spark):
     assert start == dt.date(1970, 1, 8)
 
 
+def test_padding_and_case_of_codes_do_not_matter(spark):
+    codes = ["SK1", " sk1 ", "SK1\u00a0", "\u2003Sk1\t", "\u00a0 SK1 \u00a0"]
+    df = spark.createDataFrame([(c,) for c in [*codes, "S K1", None]], "c string")
+    assert [r[0] for r in df.select(normalized_code("c")).collect()] == ["SK1"] * len(codes) + ["S K1", None]
+
+
 def test_split_bounds_golden(spark):
     # A 209-week span 2675..2883 and its known tuning / prediction boundaries.
     span = spark.createDataFrame([(2675, 2883)], "lo bigint, hi bigint")

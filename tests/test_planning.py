@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.frames import data_dir
 from weekcast.models.ahead import forecast_with_bounds
+from weekcast.models.starts import forecast_short_histories
 from weekcast.plans import common, planning
+from weekcast.plans.accuracy import hierarchy_nodes, item_codes
+from weekcast.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +46,40 @@ def test_replay_uses_only_what_was_loaded(spark, panel):
     # Some lines of the last weeks were loaded later, so less is known than was sold.
     sold = panel.where(F.col("epoch_week").between(hi - 20, hi - 13)).agg(F.sum("sales")).first()[0]
     assert known.where(F.col("epoch_week") >= hi - 20).agg(F.sum("sales")).first()[0] < sold
+
+
+def test_totals_have_bounds_of_their_own(spark, panel):
+    codes = item_codes(tables.item_master(spark, data_dir("sf0.01")))
+    lo, hi = panel.agg(F.min("epoch_week"), F.max("epoch_week")).first()
+    got = planning.forecast_totals(panel.where(F.col("epoch_week") <= hi - 13), codes, lo, hi - 13).toPandas()
+    assert not got.duplicated(["level", "node", "week_end"]).any() and got.groupby(["level", "node"]).size().eq(13).all()
+    assert (0 <= got["low"]).all() and (got["low"] <= got["forecast"]).all() and (got["forecast"] <= got["high"]).all()
+    # Every level holds all items.
+    sums = got.groupby(["week_end", "level"])["forecast"].sum().unstack()
+    assert sums.sub(sums["item"], axis=0).abs().max().max() < 1e-6
+    sold = hierarchy_nodes(panel, codes, ["week_end"], ["sales"]).toPandas().merge(got, on=["level", "node", "week_end"])
+    assert 0.6 <= sold["sales"].between(sold["low"], sold["high"]).mean() <= 0.95
+    assert (sold["forecast"] - sold["sales"]).abs().mean() < (sold["ly"] - sold["sales"]).abs().mean()
+
+
+def test_short_histories_are_forecast_better_than_by_their_mean(spark):
+    weekly = common.weekly(spark, data_dir("sf0.1"))
+    lo, hi = weekly.agg(F.min("epoch_week"), F.max("epoch_week")).first()
+    error = own = 0.0
+    for origin in (hi - 26, hi - 52, hi - 78, hi - 104):
+        known = weekly.where(F.col("epoch_week") <= origin)
+        got = forecast_short_histories(known, lo, origin).join(
+            weekly.select("item_id", "epoch_week", "sales"), ["item_id", "epoch_week"], "left").fillna(0.0, ["sales"]).toPandas()
+        short = known.groupBy("item_id").count().where("count < 25").count()
+        assert len(got) == 13 * short and not got.duplicated(["item_id", "week_end"]).any() and (got["forecast"] >= 0).all()
+        error += (got["forecast"] - got["sales"]).abs().mean()
+        own += (got["mean_sales"] - got["sales"]).abs().mean()
+    assert error < own
+
+
+def test_short_histories_of_odd_tables(spark):
+    weekly = "item_id string, epoch_week long, sales double"
+    assert forecast_short_histories(spark.createDataFrame([], weekly), 0, 0).count() == 0
+    # A single item has no other to go by: it stays at its level.
+    got = forecast_short_histories(spark.createDataFrame([("a", 2800, 4.0)], weekly), 2800, 2800).collect()
+    assert len(got) == 13 and all(r.forecast == 4.0 and r.weeks_sold == 1 for r in got)
