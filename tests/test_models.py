@@ -12,6 +12,7 @@ from weekcast.models import training as tr
 from weekcast.models.additive import additive_forecast
 from weekcast.models import store as ms
 from weekcast.models.forecast import history_features
+from weekcast.models.series import series_features
 from weekcast.operators.quantiles import exact_quantiles
 from weekcast.plans import modeling
 
@@ -47,6 +48,25 @@ def test_history_features_match_numpy(spark):
     assert r["build_4"] == round(2.0 / (8.0 + 1e-8), 2) and r["build_52"] == 0.0
 
 
+def test_series_features_match_numpy_in_every_week(spark):
+    # Made-up weekly sales of two items.
+    sales = np.random.default_rng(3).poisson(3.0, (2, 70)).astype(float)
+    rows = [(f"item{i}", 2800 + w, float(v)) for i, series in enumerate(sales) for w, v in enumerate(series)]
+    panel = spark.createDataFrame(rows, "item_id string, epoch_week long, sales double")
+    got = series_features(panel, 2849, (1, 52), (4, 52)).toPandas().set_index(["item_id", "epoch_week"]).sort_index()
+    assert len(got) == 140
+    for (item, week), r in got.iterrows():
+        own, at = sales[int(item[-1])], week - 2800
+        q1, q3 = np.quantile(own[:50], [0.25, 0.75])
+        assert r["sales"] == own[at] and r["life_to_date"] == at + 1 and math.isclose(r["outlier_threshold"], q3 + 1.5 * (q3 - q1))
+        assert r["item_id_encoded"] == (int(np.median(own[:at])) if at else 0)
+        assert np.array_equal(r["lag_52"], own[at - 52] if at >= 52 else np.nan, equal_nan=True)
+        for n in (4, 52):
+            past = own[max(0, at - n):at]
+            want = [past.mean() if at else np.nan, np.median(past) if at else np.nan, past.std(ddof=1) if at > 1 else np.nan]
+            assert np.allclose([r[f"roll_{s}_{n}"] for s in ("mean", "median", "std")], want, equal_nan=True)
+
+
 def test_model_names_round_trip_and_reject_unknown():
     assert tr.parse_model_name(tr.model_name("cluster_hac_s", 3)) == {
         "prefix": "trees", "field": "cluster_hac_s", "value": "3"}
