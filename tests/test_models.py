@@ -67,6 +67,20 @@ def test_series_features_match_numpy_in_every_week(spark):
             assert np.allclose([r[f"roll_{s}_{n}"] for s in ("mean", "median", "std")], want, equal_nan=True)
 
 
+def test_all_models_are_scored_in_one_step(spark, small, store):
+    from weekcast.models.forecast import item_histories, next_week, scored
+
+    ctx = modeling.Context(spark, small)
+    models = ms.load_run(spark, ms.complete_run(spark, store))
+    week = next_week(item_histories(ctx.features, models.labels, ctx.test_start))
+    got = scored(week, models)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(_fv" not in plan
+    main = models.regressors[tr.model_name("all", "all")].transform(ms.typed_features(week, models))
+    both = got.join(main.select("item_id", tr.forecast_units(tr.model_name("all", "all")).alias("units")), "item_id").toPandas()
+    assert len(both) and np.allclose(both["gbm_all"], both["units"], rtol=1e-12)
+
+
 def test_model_names_round_trip_and_reject_unknown():
     assert tr.parse_model_name(tr.model_name("cluster_hac_s", 3)) == {
         "prefix": "trees", "field": "cluster_hac_s", "value": "3"}
