@@ -203,6 +203,15 @@ def test_recursive_forecast_beats_last_year(spark, small, store):
     assert mae < (both["sales"] - both["actual_sales"]).abs().mean()
 
 
+def test_columns_of_a_forecast_week_are_built_once(spark, small, store, monkeypatch):
+    from weekcast.models import forecast
+
+    built, predictions = [], forecast.predictions
+    monkeypatch.setattr(forecast, "predictions", lambda *args: built.append(args) or predictions(*args))
+    weeks = modeling.saved_model_forecast(spark, small, store, 3).select("week_end").distinct().count()
+    assert weeks == 3 and len(built) == 1
+
+
 def test_own_forecasts_are_compared_with_last_year(spark, small, store):
     won = modeling.own_forecast_contest(spark, small, store, 4).toPandas().set_index("item_id")
     ctx = modeling.Context(spark, small)
