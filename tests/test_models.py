@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import data_dir
+from weekcast.models import clustering as cl
 from weekcast.models import training as tr
 from weekcast.models.additive import additive_forecast
 from weekcast.models import store as ms
@@ -81,6 +82,25 @@ def test_all_models_are_scored_in_one_step(spark, small, store):
     assert len(both) and np.allclose(both["gbm_all"], both["units"], rtol=1e-12)
 
 
+def test_clustering_inputs_compare_values_with_constant_edges(spark):
+    # Made-up lags of four items over 30 weeks, some missing.
+    values = np.random.default_rng(4).gamma(2.0, 3.0, (4, 30)).round(1)
+    rows = [(f"item{i}", w, 1.0, None if w < i else float(v)) for i, lags in enumerate(values) for w, v in enumerate(lags)]
+    table = spark.createDataFrame(rows, "item_id string, epoch_week long, sales double, lag_1 double").withColumn("train_end", F.lit(24))
+    got = cl.item_inputs(table)
+    assert "lambda" not in got._jdf.queryExecution().analyzed().toString()
+    known = np.array([[0.0 if w < i else values[i, w] for w in range(25)] for i in range(4)])
+    inner = np.unique(np.quantile(known, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))[1:-1]
+    want = (known[:, :, None] > inner).sum(axis=2).mean(axis=1)
+    assert np.allclose([r["bin_lag_1"] for r in got.orderBy("item_id").collect()], want)
+
+
+def test_many_items_are_clustered_in_several_tasks(spark):
+    points = cl._points(spark.range(50_000).select(F.col("id").alias("item_id"), F.col("id").cast("double").alias("x")), ["x"])
+    assert points.rdd.getNumPartitions() >= 3
+    points.unpersist()
+
+
 def test_model_names_round_trip_and_reject_unknown():
     assert tr.parse_model_name(tr.model_name("cluster_hac_s", 3)) == {
         "prefix": "trees", "field": "cluster_hac_s", "value": "3"}

@@ -34,7 +34,6 @@ from weekcast.functions.calendar import week_start_of_epoch
 from weekcast.operators import features as ft
 from weekcast.operators.quantiles import exact_quantiles
 from weekcast.operators.scaling import standardized
-from weekcast.operators.weekly import attach
 
 KMEANS_BINS = ["lag_1", "lag_4", "lag_13", "lag_52", "roll_mean_4", "roll_mean_13", "roll_mean_52"]
 GAUSSIAN_BINS = ["lag_1", "lag_4", "lag_13", "roll_std_4", "roll_std_13", "roll_std_52"]
@@ -43,8 +42,9 @@ TREND_RAW = ["roll_mean_4", "roll_mean_13", "roll_mean_52", "roll_std_4", "roll_
 BINNED = sorted(set(KMEANS_BINS + GAUSSIAN_BINS + HAC_BINS))
 
 
-#: Rows of one partition of the points: small tables are clustered in one task a pass.
-POINT_ROWS = 250_000
+#: Rows of one partition of the points: small tables are clustered in one task a pass.  A fit passes over the points
+#: up to a hundred times, so larger tables need many tasks early.
+POINT_ROWS = 20_000
 
 
 def item_inputs(features: DataFrame, train_end_col: str = "train_end", q: int = 5) -> DataFrame:
@@ -60,11 +60,12 @@ def item_inputs(features: DataFrame, train_end_col: str = "train_end", q: int =
     binned = [c for c in BINNED if c in features.columns]
     means = [c for c in TREND_RAW + ["epoch_week_sin", "epoch_week_cos"] if c in features.columns]
     filled = {f"_e_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in binned}
+    # One row of edges: as constants they are compared directly, without a lambda over an array for every value.
     edges = exact_quantiles(train, filled, [i / q for i in range(q + 1)]).select(
-        *[F.array_distinct(c).alias(c) for c in filled])
-    bins = {f"_b_{c}": ft.bin_by_edges(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), f"_e_{c}") for c in binned}
-    return attach(train, edges).withColumns(bins).groupBy("item_id").agg(
-        *[F.avg(f"_b_{c}").alias(f"bin_{c}") for c in binned],
+        *[F.array_distinct(c).alias(c) for c in filled]).first() if binned else {}
+    bins = {c: sum(((F.lit(edge) < filled[f"_e_{c}"]).cast("int") for edge in (edges[f"_e_{c}"] or [])[1:-1]), F.lit(0)) for c in binned}
+    return train.groupBy("item_id").agg(
+        *[F.avg(b).alias(f"bin_{c}") for c, b in bins.items()],
         *[F.avg(c).alias(f"mean_{c}") for c in means],
         F.avg(F.when(e >= te - 52, F.col("sales"))).alias("volume"),
     )

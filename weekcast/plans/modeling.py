@@ -213,17 +213,15 @@ def model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     per cluster field, the model of the row's own value (when that value had training
     rows).  The model list is bounded by fields x clusters and is broadcast."""
     ctx = Context(spark, data_dir)
-    feats = ctx.with_clusters()
-    trained = feats.where(F.col("epoch_week") <= ctx.train_end)
-    registry = spark.createDataFrame(
-        [(f, str(v), tr.model_name(f, v)) for f, v in tr.cluster_values(trained)], "field string, value string, model string")
-    rows = feats.where(F.col("epoch_week") >= ctx.test_start - 53)
+    rows = ctx.with_clusters().where(F.col("epoch_week") >= ctx.test_start - 53)
+    # Labels are learned from training rows, so every item that has one also has such rows.
+    groups = [("all", "all"), *tr.cluster_values(ctx.labels())]
+    registry = spark.createDataFrame([(f, str(v), tr.model_name(f, v)) for f, v in groups], "field string, value string, model string")
+    values = {"all": F.lit("all")} | {f: F.col(f).cast("string") for f in CLUSTER_MODEL_FIELDS}
     stacked = rows.select("item_id", "week_end", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in CLUSTER_MODEL_FIELDS
+        F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in values.items()
     ])).alias("fv")).select("item_id", "week_end", "fv.field", "fv.value")
-    cluster = stacked.join(F.broadcast(registry), ["field", "value"], "inner").select("item_id", "week_end", "field", "model")
-    main = rows.select("item_id", "week_end", F.lit("all").alias("field"), F.lit(tr.model_name("all", "all")).alias("model"))
-    return main.unionByName(cluster)
+    return stacked.join(F.broadcast(registry), ["field", "value"], "inner").select("item_id", "week_end", "field", "model")
 
 
 def _tree_forecast(ctx: Context, store: str, weeks: int | None = None) -> DataFrame:
