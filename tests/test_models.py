@@ -183,6 +183,17 @@ def test_train_main_and_importance(spark, small):
     assert (imp["importance"].diff().dropna() <= 1e-12).all()
 
 
+def test_main_model_is_fitted_without_a_second_copy_of_its_rows(spark, small, monkeypatch):
+    full, cached = tr.train_one, []
+
+    def few_rounds(train, field):
+        cached.append(train.storageLevel.useMemory)
+        return full(train, field, max_iter=2)
+
+    monkeypatch.setattr(tr, "train_one", few_rounds)
+    assert modeling.train_main(spark, small).first()["train_rows"] > 0 and cached == [False]
+
+
 def test_exact_quantiles_of_distinct_values(spark):
     values = np.random.default_rng(2).normal(size=999)
     rows = spark.createDataFrame([(float(v), None if i % 3 else 7.0) for i, v in enumerate(values)], "x double, y double")
