@@ -1,5 +1,8 @@
 """Forecasts of unsold weeks: their laws, and their quality on weeks that were held out."""
 
+import datetime
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +51,33 @@ def test_replay_uses_only_what_was_loaded(spark, panel):
     assert known.where(F.col("epoch_week") >= hi - 20).agg(F.sum("sales")).first()[0] < sold
 
 
+def test_replay_reads_the_sale_lines_once(spark, tmp_path, monkeypatch):
+    # Made up for the test: one item sells a unit a week; three more lines of one Sunday are loaded at different times.
+    last, sunday = 2800, planning.FIRST_SUNDAY + datetime.timedelta(weeks=2800 - 13)
+    lines = [(planning.FIRST_SUNDAY + datetime.timedelta(weeks=w), 1.0, datetime.timedelta(days=1)) for w in range(last - 79, last + 1)]
+    lines += [(sunday, 5.0, datetime.timedelta(days=1, hours=23, minutes=59)), (sunday, 7.0, datetime.timedelta(days=2)),
+              (sunday, 11.0, datetime.timedelta(days=1))]
+    rows = [(i, day, "a", units, datetime.datetime.combine(day, datetime.time()) + late) for i, (day, units, late) in enumerate(lines)]
+    rows.append((*rows[-1][:4], rows[-1][4] + datetime.timedelta(days=30)))  # delivered again
+    table = pd.DataFrame(rows, columns=["row_id", "sale_date", "item_code", "units", "loaded_at"])
+    table.astype({"loaded_at": "datetime64[us]"}).to_parquet(tmp_path / "daily_sales.parquet")
+    reads, known = [], {}
+    read = tables.daily_sales
+    monkeypatch.setattr(tables, "daily_sales", lambda *a: reads.append(a) or read(*a))
+
+    def last_week(panel, lo, hi, weeks):
+        known[hi] = {r.epoch_week: r.sales for r in panel.collect()}
+        return panel.where(F.col("epoch_week") == hi).select(
+            "item_id", "week_end", "epoch_week", F.lit(1).alias("weeks_ahead"), F.lit(0.0).alias("forecast"), F.lit(0.0).alias("ly"))
+
+    monkeypatch.setattr(planning, "forecast_ahead", last_week)
+    got = {r.week_end: r.sales for r in planning.backtest_forecasts(spark, str(tmp_path)).collect()}
+    assert len(reads) == 1
+    assert {hi: len(weeks) for hi, weeks in known.items()} == {last - back: 80 - back for back in (52, 39, 26, 13)}
+    # The line loaded on Tuesday isn't known yet; the one delivered twice counts once.
+    assert known[last - 13][last - 13] == 17.0 and got[sunday] == 24.0
+
+
 def test_totals_have_bounds_of_their_own(spark, panel):
     codes = item_codes(tables.item_master(spark, data_dir("sf0.01")))
     lo, hi = panel.agg(F.min("epoch_week"), F.max("epoch_week")).first()
